@@ -1,0 +1,160 @@
+"""Per-key state folded over a stream with ``applyInPandasWithState``.
+
+Spark hands a key's rows of one micro-batch to the function in chunks, in no
+particular order, so each fold gathers the key's rows of the batch, sorts them
+by arrival order and continues from the stored state. The rows of one key in
+one micro-batch are held together, so size micro-batches with
+``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``. State holds only a running
+total or the last few values, never the key's history.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from functools import reduce
+
+import numpy as np
+import pandas as pd
+from pyspark.sql.streaming.state import GroupState
+from pyspark.sql.types import (
+    ArrayType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+ARRIVAL = ["record_ts", "part", "record_offset"]
+
+REWARD_OUTPUT = StructType(
+    [
+        StructField("part", IntegerType()),
+        StructField("record_offset", LongType()),
+        StructField("customer_key", StringType()),
+        StructField("purchase_total", DoubleType()),
+        StructField("current_reward_points", LongType()),
+        StructField("total_reward_points", LongType()),
+        StructField("days_from_last_purchase", IntegerType()),
+    ]
+)
+REWARD_STATE = StructType([StructField("total", LongType())])
+
+
+def _gather(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    pdf = pd.concat(list(pdfs), ignore_index=True)
+    return pdf.sort_values(ARRIVAL, kind="stable").reset_index(drop=True)
+
+
+def fold_rewards(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Running reward total of one key: one output row per purchase."""
+    total = int(state.get[0]) if state.exists else 0
+    pdf = _gather(pdfs)
+    if pdf.empty:
+        return
+    running = pdf["current_reward_points"].astype("int64").cumsum() + total
+    state.update((int(running.iloc[-1]),))
+    yield pd.DataFrame(
+        {
+            "part": pdf["part"].astype("int32"),
+            "record_offset": pdf["record_offset"].astype("int64"),
+            "customer_key": pdf["customer_key"],
+            "purchase_total": pdf["purchase_total"].astype("float64"),
+            "current_reward_points": pdf["current_reward_points"].astype("int64"),
+            "total_reward_points": running.astype("int64"),
+            "days_from_last_purchase": np.zeros(len(pdf), dtype="int32"),
+        }
+    )
+
+
+PERFORMANCE_OUTPUT = StructType(
+    [
+        StructField("part", IntegerType()),
+        StructField("record_offset", LongType()),
+        StructField("symbol", StringType()),
+        StructField("current_price", DoubleType()),
+        StructField("current_share_volume", IntegerType()),
+        StructField("price_differential", DoubleType()),
+        StructField("share_differential", DoubleType()),
+        StructField("current_average_price", DoubleType()),
+        StructField("current_average_volume", DoubleType()),
+        StructField("share_price_lookback", ArrayType(DoubleType())),
+        StructField("share_volume_lookback", ArrayType(DoubleType())),
+    ]
+)
+PERFORMANCE_STATE = StructType(
+    [
+        StructField("n", LongType()),
+        StructField("prices", ArrayType(DoubleType())),
+        StructField("volumes", ArrayType(DoubleType())),
+    ]
+)
+
+
+def _window_means(values: np.ndarray, k: int, first: int, count: int, end_offset: int) -> np.ndarray:
+    """Mean of the ``k`` values ending ``end_offset`` rows before each of the
+    ``count`` rows starting at index ``first``; NaN where fewer exist. Values
+    are added left to right, as a SQL frame aggregate does."""
+    out = np.full(count, np.nan)
+    ends = np.arange(first, first + count) - end_offset  # inclusive end index
+    ok = ends - (k - 1) >= 0
+    if ok.any():
+        idx = ends[ok]
+        total = reduce(np.add, [values[idx - (k - 1) + i] for i in range(k)])
+        out[ok] = total / k
+    return out
+
+
+def make_performance_fold(k: int = 20):
+    """The stock-performance fold over the last ``k`` prices and volumes."""
+
+    def fold(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            n0, p0, v0 = state.get
+            n0, p0, v0 = int(n0), np.asarray(p0, dtype=float), np.asarray(v0, dtype=float)
+        else:
+            n0, p0, v0 = 0, np.zeros(0), np.zeros(0)
+        pdf = _gather(pdfs)
+        if pdf.empty:
+            return
+        m, h = len(pdf), len(p0)
+        prices = np.concatenate([p0, pdf["share_price"].to_numpy(dtype=float)])
+        vols = np.concatenate([v0, pdf["shares"].to_numpy(dtype=float)])
+        n = n0 + np.arange(1, m + 1)
+        avg_p = _window_means(prices, k, h, m, 0)
+        avg_v = _window_means(vols, k, h, m, 0)
+        prev_p = _window_means(prices, k, h, m, 1)
+        prev_v = _window_means(vols, k, h, m, 1)
+
+        def differential(x: np.ndarray, mean: np.ndarray) -> list:
+            out = []
+            for ni, xi, mi in zip(n, x, mean):
+                if ni <= k:
+                    out.append(0.0)
+                elif mi == 0 or np.isnan(mi):
+                    out.append(None)
+                else:
+                    out.append((xi / mi - 1.0) * 100.0)
+            return out
+
+        starts = np.maximum(np.arange(h, h + m) - (k - 1), 0)
+        ends = np.arange(h, h + m) + 1
+        state.update((int(n[-1]), prices[-k:].tolist(), vols[-k:].tolist()))
+        yield pd.DataFrame(
+            {
+                "part": pdf["part"].astype("int32"),
+                "record_offset": pdf["record_offset"].astype("int64"),
+                "symbol": pdf["symbol"],
+                "current_price": pdf["share_price"].astype("float64"),
+                "current_share_volume": pdf["shares"].astype("int32"),
+                "price_differential": differential(prices[h:], prev_p),
+                "share_differential": differential(vols[h:], prev_v),
+                "current_average_price": [None if (ni < k or np.isnan(a)) else a for ni, a in zip(n, avg_p)],
+                "current_average_volume": [None if (ni < k or np.isnan(a)) else a for ni, a in zip(n, avg_v)],
+                "share_price_lookback": [prices[s:e].tolist() for s, e in zip(starts, ends)],
+                "share_volume_lookback": [vols[s:e].tolist() for s, e in zip(starts, ends)],
+            }
+        )
+
+    return fold

@@ -1,0 +1,123 @@
+"""Tables maintained by ``foreachBatch`` sinks, idempotent by batch id.
+
+A sink that needs a batch twice writes it once and reads the committed
+files back (caching a micro-batch of a stateful query is not reliable).
+
+A micro-batch can be re-run after a failure with the same id and the same
+input. Every write here is keyed by that id and overwrites what an earlier
+attempt wrote, so a replay leaves the table unchanged:
+
+* ``BatchFolders``: each batch appends its rows under ``batch=<id>``;
+  the table is all folders.
+* ``VersionedTable``: each batch writes the whole new state as
+  ``v=<id>``, built from the latest earlier version and the batch's changes;
+  the table is its latest version.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def list_children(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of sub-folders of ``path`` starting with ``prefix`` that hold a
+    committed write (a ``_SUCCESS`` marker)."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(prefix) and fs.exists(st.getPath().suffix("/_SUCCESS")):
+            out.append(name)
+    return sorted(out)
+
+
+class BatchFolders:
+    """Append-only output written one folder per micro-batch."""
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+
+    def write(self, df: DataFrame, batch_id: int, fmt: str = "parquet") -> str:
+        """Write one batch (replacing an earlier attempt) and return its folder."""
+        path = f"{self.path}/batch={batch_id:012d}"
+        df.write.mode("overwrite").format(fmt).save(path)
+        return path
+
+    def read(self, spark: SparkSession, schema=None) -> DataFrame:
+        names = list_children(spark, self.path, "batch=")
+        if not names:
+            if schema is None:
+                raise FileNotFoundError(self.path)
+            return spark.createDataFrame([], schema)
+        return spark.read.parquet(*[f"{self.path}/{n}" for n in names])
+
+
+class VersionedTable:
+    """A keyed table whose state is rewritten as one version per micro-batch.
+
+    ``merge(prev, changes)`` builds the new state; ``prev`` is None for the
+    first version. Versions this object wrote earlier in the same run are
+    removed once two newer ones exist.
+    """
+
+    def __init__(self, path: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame], keep: int = 2):
+        self.path = path.rstrip("/")
+        self.merge = merge
+        self.keep = keep
+        self._written: list[str] = []
+
+    def _versions(self, spark: SparkSession) -> list[str]:
+        return list_children(spark, self.path, "v=")
+
+    def write(self, changes: DataFrame, batch_id: int) -> str:
+        """Write the state after ``batch_id`` and return its folder."""
+        spark = changes.sparkSession
+        mine = f"v={batch_id:012d}"
+        earlier = [v for v in self._versions(spark) if v < mine]
+        prev = spark.read.parquet(f"{self.path}/{earlier[-1]}") if earlier else None
+        state = self.merge(prev, changes)
+        state.write.mode("overwrite").parquet(f"{self.path}/{mine}")
+        if mine not in self._written:
+            self._written.append(mine)
+        while len(self._written) > self.keep:
+            old = self._written.pop(0)
+            p, fs = _fs(spark, f"{self.path}/{old}")
+            fs.delete(p, True)
+        return f"{self.path}/{mine}"
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        versions = self._versions(spark)
+        if not versions:
+            raise FileNotFoundError(self.path)
+        return spark.read.parquet(f"{self.path}/{versions[-1]}")
+
+
+def replace_by_key(key: Sequence[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
+    """Merge rule: rows of the batch replace earlier rows with the same key."""
+    def merge(prev: DataFrame | None, changes: DataFrame) -> DataFrame:
+        if prev is None:
+            return changes
+        return prev.join(changes.select(*key), list(key), "left_anti").unionByName(changes)
+    return merge
+
+
+def latest_by_order(key: Sequence[str], order: str) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
+    """Merge rule: per key keep the row greatest in ``order`` (a comparable
+    column), so a row never replaces one that is later in that order."""
+    def merge(prev: DataFrame | None, changes: DataFrame) -> DataFrame:
+        rows = changes if prev is None else prev.unionByName(changes)
+        cols = [c for c in rows.columns if c not in key]
+        best = F.max_by(F.struct(*cols), F.col(order))
+        return rows.groupBy(*key).agg(best.alias("__sw_v")).select(*key, *[f"__sw_v.{c}" for c in cols])
+    return merge
