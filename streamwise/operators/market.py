@@ -146,11 +146,17 @@ def customer_totals(trades: DataFrame) -> DataFrame:
     )
 
 
+def utc_day(ts: str | Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86_400)).cast("int"))
+
+
 def daily_customer_partials(trades: DataFrame) -> DataFrame:
     """Customer totals per UTC day of ``record_ts``, labelled ``yyyy-MM-dd``."""
     return (
         trades.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id", F.date_format("record_ts", "yyyy-MM-dd").alias("session_info"))
+        .groupBy("customer_id", utc_day("record_ts").cast("string").alias("session_info"))
         .agg(
             F.sum(F.col("shares").cast("long")).alias("total_shares"),
             F.sum(F.col("share_price") * F.col("shares")).alias("total_price"),
@@ -324,3 +330,45 @@ def latest_by_key(df: DataFrame, key: str, value_cols: Sequence[str], order: Col
     order = arrival() if order is None else order
     last = F.max_by(F.struct(*value_cols), order)
     return df.where(F.col(key).isNotNull()).groupBy(key).agg(last.alias("v")).select(key, *[f"v.{c}" for c in value_cols])
+
+
+def cogroup_by_symbol_hour(clicks: DataFrame, trades: DataFrame, window: str = "1 hour") -> DataFrame:
+    """Per symbol and tumbling event-time window, the clicks' links and the
+    trades side by side, each in (event time, part, record_offset) order; a
+    missing side gives an empty list.
+
+    ``clicks`` has ``symbol, link, event_time`` and ``trades`` the trade
+    columns (event time: trade time, else broker time); null symbols are left
+    out. Both sides are tagged and unioned so one aggregation groups them;
+    lists are built with partial aggregation and sorted once per group.
+    """
+    c = clicks.where(F.col("symbol").isNotNull()).select(
+        "symbol", "event_time", "part", "record_offset",
+        F.lit(True).alias("is_click"), "link",
+        F.lit(None).cast("int").alias("shares"), F.lit(None).cast("double").alias("share_price"),
+    )
+    t = trades.where(F.col("symbol").isNotNull()).select(
+        "symbol", trade_event_time().alias("event_time"), "part", "record_offset",
+        F.lit(False).alias("is_click"), F.lit(None).cast("string").alias("link"), "shares", "share_price",
+    )
+    both = c.unionByName(t)
+    click_items = F.sort_array(F.collect_list(F.when(F.col("is_click"), F.struct("event_time", "part", "record_offset", "link"))))
+    trade_items = F.sort_array(
+        F.collect_list(F.when(~F.col("is_click"), F.struct("event_time", "part", "record_offset", "shares", "share_price")))
+    )
+    return (
+        both.groupBy("symbol", F.window("event_time", window).alias("w"))
+        .agg(click_items.alias("c"), trade_items.alias("t"))
+        .select(
+            "symbol",
+            F.col("w.start").alias("window_start"),
+            F.transform("c", lambda x: x["link"]).alias("clicks"),
+            F.transform(
+                "t",
+                lambda x: F.struct(
+                    x["part"].alias("part"), x["record_offset"].alias("record_offset"),
+                    x["shares"].alias("shares"), x["share_price"].alias("share_price"),
+                ),
+            ).alias("trades"),
+        )
+    )

@@ -133,7 +133,7 @@ def windowed_trade_counts(spark: SparkSession, base_dir: str, window: str = "1 h
     return M.windowed_counts(trades(spark, base_dir, cols), window)
 
 
-def trade_event_time_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def trade_event_times(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each trade's event time: its own timestamp, else the broker time."""
     t = trades(spark, base_dir, ["transaction_timestamp"])
     return t.select("part", "record_offset", trade_event_time().alias("event_time"))
@@ -170,6 +170,15 @@ def stock_differentials(spark: SparkSession, base_dir: str, chunk_rows: int = DE
     return perf.select("part", "record_offset", "symbol", "price_differential", "share_differential")
 
 
+def cogroup_clicks_trades(spark: SparkSession, base_dir: str, window: str = "1 hour") -> DataFrame:
+    """Per symbol and UTC hour, the clicks and the trades on that symbol side by side."""
+    from streamwise.plans.feeds import click_event_normalize
+
+    clicks = click_event_normalize(spark, base_dir)
+    t = trades(spark, base_dir, ["symbol", "shares", "share_price", "transaction_timestamp"])
+    return M.cogroup_by_symbol_hour(clicks, t, window)
+
+
 # ---------------------------------------------------------------- lookups
 
 
