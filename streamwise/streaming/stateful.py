@@ -43,7 +43,10 @@ REWARD_STATE = StructType([StructField("total", LongType())])
 
 
 def _gather(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    pdf = pd.concat(list(pdfs), ignore_index=True)
+    chunks = [p for p in pdfs if len(p)]
+    if not chunks:
+        return pd.DataFrame()
+    pdf = pd.concat(chunks, ignore_index=True)
     return pdf.sort_values(ARRIVAL, kind="stable").reset_index(drop=True)
 
 
