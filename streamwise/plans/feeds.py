@@ -250,3 +250,23 @@ def purchase_landing_merge(spark: SparkSession, base_dir: str, target: str | Non
 
     merge_batches(spark, [(str(d), batch(d)) for d in days], target, LANDING_COLUMNS)
     return spark.read.parquet(target).select(*LANDING_COLUMNS)
+
+
+LEDGER_DDL = (
+    "CREATE TABLE {table} (TXN_ID BIGINT GENERATED ALWAYS AS IDENTITY PRIMARY KEY, SMBL {s}, "
+    "SCTR {s}, INDSTY {s}, SHRS INTEGER, SHRPRC DOUBLE, CSTMRID {s}, TXNTS TIMESTAMP)"
+)
+
+
+def create_ledger_table(spark: SparkSession, url: str, table: str = "TRANSACTIONS", string_type: str = "VARCHAR(255)") -> None:
+    """Create the JDBC ledger table with a database-assigned ``TXN_ID`` (one
+    DDL statement from the driver; standard SQL identity column).
+
+    ``string_type`` must accept the type Spark's dialect for the database
+    binds strings (and nulls) as; for Derby that is ``CLOB``.
+    """
+    conn = spark.sparkContext._jvm.java.sql.DriverManager.getConnection(url)
+    try:
+        conn.createStatement().execute(LEDGER_DDL.format(table=table, s=string_type))
+    finally:
+        conn.close()
