@@ -41,6 +41,18 @@ def trade_json_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows
 
 
+def purchase_json_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records of the ``transactions`` topic that cannot be decoded, with raw value and reason."""
+    _, rejects = T.decode_purchases(_topic(spark, base_dir, "transactions"))
+    return rejects
+
+
+def trade_json_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records of the ``stock-transactions`` topic that cannot be decoded, with raw value and reason."""
+    _, rejects = T.decode_trades(_topic(spark, base_dir, "stock-transactions"))
+    return rejects
+
+
 def run_json_ingest(spark: SparkSession, base_dir: str, out_dir: str, kind: str = "purchases") -> None:
     """Decode a JSON topic into a typed table and a quarantine table of
     rejected records (raw value and reason). The topic is read once."""
