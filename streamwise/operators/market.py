@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamwise.functions.time import trade_event_time
-from streamwise.operators.ordered import CHUNK_COLUMN, DEFAULT_CHUNK_ROWS, HOT_COLUMN, ordered_scan
+from streamwise.operators.ordered import CHUNK_COLUMN, DEFAULT_CHUNK_ROWS, ordered_scan
 from streamwise.sources.tables import ARRIVAL_ORDER, arrival
 
 TOP_K = 5
@@ -204,10 +204,9 @@ def session_totals(trades: DataFrame, gap_seconds: int = 30 * 60, chunk_rows: in
 
     Built on ``ordered_scan`` so a very active account is split over tasks: the
     previous event of each trade comes from a one-row look-back, a session is
-    named by its start time, and a chunk that begins mid-session inherits the
-    start from the chunks before it (a bounded table over hot chunks only).
-    The final grouping by (customer, session start) is partially aggregated
-    before its shuffle, so one long session costs one row per map task.
+    named by its start time, rows are first summed per chunk segment, and a
+    chunk that begins mid-session takes the start of the latest session begun
+    in an earlier chunk. Only the small segment table is shuffled by customer.
     """
     gap_us = gap_seconds * 1_000_000
     ev = trades.where(F.col("customer_id").isNotNull()).select(
@@ -232,27 +231,26 @@ def session_totals(trades: DataFrame, gap_seconds: int = 30 * 60, chunk_rows: in
         "local_start",
         F.max(F.when(F.col("is_start"), F.col("event_time"))).over(w.rowsBetween(Window.unboundedPreceding, 0)),
     )
-    per_chunk = (
-        local.where(F.col(HOT_COLUMN))
-        .groupBy("customer_id", CHUNK_COLUMN)
-        .agg(F.max(F.when(F.col("is_start"), F.col("event_time"))).alias("last_start"))
-        .withColumn(
-            "inherited",
-            F.last("last_start", ignorenulls=True).over(
-                Window.partitionBy("customer_id").orderBy(CHUNK_COLUMN).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-        )
-        .select("customer_id", CHUNK_COLUMN, "inherited")
+    # Segments: rows of one chunk that follow the same session start. Rows are
+    # already partitioned by (customer, chunk), so this aggregation needs no
+    # exchange, and the segment table has about one row per session.
+    segments = local.groupBy("customer_id", CHUNK_COLUMN, "local_start").agg(
+        F.max("event_time").alias("last_event"),
+        F.sum(F.col("shares").cast("long")).alias("total_shares"),
+        F.sum(F.col("share_price") * F.col("shares")).alias("total_price"),
     )
-    named = local.join(F.broadcast(per_chunk), ["customer_id", CHUNK_COLUMN], "left").withColumn(
-        "session_start", F.coalesce(F.col("local_start"), F.col("inherited"))
+    # A chunk of a split account can begin mid-session (null local start): it
+    # continues the latest session started in an earlier chunk.
+    earlier = Window.partitionBy("customer_id").orderBy(CHUNK_COLUMN).rangeBetween(Window.unboundedPreceding, -1)
+    named = segments.withColumn(
+        "session_start", F.coalesce(F.col("local_start"), F.max("local_start").over(earlier))
     )
     return (
         named.groupBy("customer_id", "session_start")
         .agg(
-            F.max("event_time").alias("last_event"),
-            F.sum(F.col("shares").cast("long")).alias("total_shares"),
-            F.sum(F.col("share_price") * F.col("shares")).alias("total_price"),
+            F.max("last_event").alias("last_event"),
+            F.sum("total_shares").cast("long").alias("total_shares"),
+            F.sum("total_price").alias("total_price"),
         )
         .select(
             "customer_id",

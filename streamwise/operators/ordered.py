@@ -12,7 +12,8 @@ a hot symbol), so that task would hold a tenth of the table.
 1. A small aggregate finds the *hot* keys (more than ``chunk_rows`` rows) and
    their time span. Each hot key's span is cut into time chunks expected to
    hold about ``chunk_rows`` rows; other keys are one chunk. The hot-key table
-   has at most ``rows / chunk_rows`` entries, so it is broadcast.
+   has at most ``rows / chunk_rows`` entries, so it is broadcast. When no key
+   is hot, every key fits one task and the plain per-key window is used.
 2. Per hot chunk, a row count (and the sum of each running column) gives,
    through a window over the small chunk table, the offsets a chunk starts
    from: the position of its first row and the totals before it.
@@ -23,8 +24,9 @@ a hot symbol), so that task would hold a tenth of the table.
    sums and the caller's frames; adding the chunk offsets gives the global
    values. Halo rows are then dropped.
 
-The big data moves through a single exchange hashed on ``(key, chunk)``; the
-rest are aggregates and broadcasts whose size is bounded by the chunk count.
+The input is materialized once (several branches read it). The big data then
+moves through a single exchange hashed on ``(key, chunk)``; the rest are
+aggregates and broadcasts whose size is bounded by the chunk count.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from streamwise.session import materialize
+
 DEFAULT_CHUNK_ROWS = 1_000_000
 
 _CHUNK = "__sw_chunk"
@@ -98,12 +102,12 @@ def ordered_scan(
     order = list(order)
     running = dict(running or {})
     time_col = time_col or order[0]
-    t = F.unix_micros(F.col(time_col))
 
-    base = df.withColumn(_T, t)
+    # Several branches below read the input; compute it once.
+    base = materialize(df.withColumn(_T, F.unix_micros(F.col(time_col))))
 
-    # 1. Hot keys and their chunk width. At most rows/chunk_rows of them.
-    hot = (
+    # 1. Hot keys and their chunk width: at most rows / chunk_rows of them.
+    hot = materialize(
         base.groupBy(*key)
         .agg(F.count(F.lit(1)).alias(_CNT), F.min(_T).alias(_T0), F.max(_T).alias("__sw_t1"))
         .where(F.col(_CNT) > F.lit(chunk_rows))
@@ -116,69 +120,64 @@ def ordered_scan(
             ).cast("long").alias(_WIDTH),
         )
     )
-    joined = _join_on_key(base, hot, key, "h")
-    is_hot = F.col(_HOT)
-    rows = joined.withColumn(_HOT, F.col(_WIDTH).isNotNull()).withColumn(
-        _CHUNK,
-        F.when(F.col(_WIDTH).isNull(), F.lit(0)).otherwise(
-            F.coalesce(F.floor((F.col(_T) - F.col(_T0)) / F.col(_WIDTH)), F.lit(-1))
-        ).cast("long"),
-    ).drop(_T0, _T, _WIDTH)
-
-    # 2. Offsets of hot chunks: first position and the running totals before them.
-    run_names = list(running)
-    chunk_aggs = [F.count(F.lit(1)).alias(_CNT)] + [
-        F.sum(expr).alias(f"__sw_csum_{i}") for i, expr in enumerate(running.values())
-    ]
-    by_chunk = Window.partitionBy(*key).orderBy(_CHUNK)
-    before = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    chunks = (
-        rows.where(is_hot)
-        .groupBy(*key, _CHUNK)
-        .agg(*chunk_aggs)
-        .select(
-            *key,
+    split = not hot.isEmpty()
+    if split:
+        joined = _join_on_key(base, hot, key, "h")
+        rows = joined.withColumn(_HOT, F.col(_WIDTH).isNotNull()).withColumn(
             _CHUNK,
-            _CNT,
-            (F.coalesce(F.sum(_CNT).over(before), F.lit(0)) + F.lit(1)).alias(_START),
-            *[
-                F.coalesce(F.sum(f"__sw_csum_{i}").over(before), F.lit(0)).alias(f"__sw_off_{i}")
-                for i in range(len(run_names))
-            ],
-        )
-    )
-
+            F.when(F.col(_WIDTH).isNull(), F.lit(0)).otherwise(
+                F.coalesce(F.floor((F.col(_T) - F.col(_T0)) / F.col(_WIDTH)), F.lit(-1))
+            ).cast("long"),
+        ).drop(_T0, _T, _WIDTH)
+    else:
+        # No key needs splitting: every key fits one task, one chunk each.
+        rows = base.drop(_T).withColumn(_HOT, F.lit(False)).withColumn(_CHUNK, F.lit(0).cast("long"))
     rows = rows.withColumn(_HALO, F.lit(False))
+    run_names = list(running)
 
-    # 3. Halo rows: the last `lookback` rows before each hot chunk.
-    if lookback > 0:
-        nexts = chunks.select(
-            *key,
-            _CHUNK,
-            _START,
-            _CNT,
-            F.collect_list(F.struct(F.col(_CHUNK).alias("c"), F.col(_START).alias("s")))
-            .over(by_chunk.rowsBetween(1, lookback))
-            .alias("__sw_next"),
-        )
-        tail_w = Window.partitionBy(*key, _CHUNK).orderBy(*[F.col(c).desc_nulls_last() for c in order])
-        tails = (
-            rows.where(is_hot)
-            .withColumn("__sw_r", F.row_number().over(tail_w))
-            .where(F.col("__sw_r") <= F.lit(lookback))
-        )
-        tj = _join_on_key(tails, nexts, key, "n", [_CHUNK])
-        n_expr = F.col(_START) + F.col(_CNT) - F.col("__sw_r")
-        halo = (
-            tj.withColumn(
-                "__sw_target",
-                F.explode(F.filter(F.col("__sw_next"), lambda x: x["s"] <= n_expr + F.lit(lookback))),
+    if split:
+        # 2. Hot chunks: first position, running totals before them, and the
+        #    chunks that start within `lookback` rows after each one ends.
+        by_chunk = Window.partitionBy(*key).orderBy(_CHUNK)
+        before = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
+        counted = (
+            rows.where(F.col(_HOT))
+            .groupBy(*key, _CHUNK)
+            .agg(F.count(F.lit(1)).alias(_CNT),
+                 *[F.sum(expr).alias(f"__sw_csum_{i}") for i, expr in enumerate(running.values())])
+            .select(
+                *key,
+                _CHUNK,
+                _CNT,
+                (F.coalesce(F.sum(_CNT).over(before), F.lit(0)) + F.lit(1)).alias(_START),
+                *[F.coalesce(F.sum(f"__sw_csum_{i}").over(before), F.lit(0)).alias(f"__sw_off_{i}")
+                  for i in range(len(run_names))],
             )
-            .withColumn(_CHUNK, F.col("__sw_target.c"))
-            .withColumn(_HALO, F.lit(True))
-            .drop("__sw_target", "__sw_r", "__sw_next", _START, _CNT)
         )
-        rows = rows.unionByName(halo)
+        nexts = F.collect_list(F.struct(F.col(_CHUNK).alias("c"), F.col(_START).alias("s"))).over(
+            by_chunk.rowsBetween(1, max(lookback, 1)))
+        chunks = materialize(counted.withColumn("__sw_next", nexts))
+
+        # 3. Halo rows: the last `lookback` rows before each hot chunk.
+        if lookback > 0:
+            tail_w = Window.partitionBy(*key, _CHUNK).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+            tails = (
+                rows.where(F.col(_HOT))
+                .withColumn("__sw_r", F.row_number().over(tail_w))
+                .where(F.col("__sw_r") <= F.lit(lookback))
+            )
+            tj = _join_on_key(tails, chunks.select(*key, _CHUNK, _START, _CNT, "__sw_next"), key, "n", [_CHUNK])
+            n_expr = F.col(_START) + F.col(_CNT) - F.col("__sw_r")
+            halo = (
+                tj.withColumn(
+                    "__sw_target",
+                    F.explode(F.filter(F.col("__sw_next"), lambda x: x["s"] <= n_expr + F.lit(lookback))),
+                )
+                .withColumn(_CHUNK, F.col("__sw_target.c"))
+                .withColumn(_HALO, F.lit(True))
+                .drop("__sw_target", "__sw_r", "__sw_next", _START, _CNT)
+            )
+            rows = rows.unionByName(halo)
 
     # 4. One window over (key, chunk).
     w = Window.partitionBy(*key, _CHUNK).orderBy(*order)
@@ -189,10 +188,14 @@ def ordered_scan(
         cols[f"__sw_loc_{i}"] = F.sum(F.when(own, expr)).over(upto)
     if frames is not None:
         cols.update(frames(w))
-    scanned = rows.withColumns(cols).where(own)
-
-    offsets = chunks.drop(_CNT)
-    out = _join_on_key(scanned, offsets, key, "o", [_CHUNK])
+    out = rows.withColumns(cols).where(own)
+
+    if split:
+        offsets = chunks.select(*key, _CHUNK, _START, *[f"__sw_off_{i}" for i in range(len(run_names))])
+        out = _join_on_key(out, offsets, key, "o", [_CHUNK])
+    else:
+        out = out.withColumns({_START: F.lit(1).cast("long"),
+                               **{f"__sw_off_{i}": F.lit(0).cast("long") for i in range(len(run_names))}})
     final = {}
     if position:
         final[position] = (F.coalesce(F.col(_START), F.lit(1)) - F.lit(1) + F.col(_LOCAL_N)).cast("long")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from streamwise.functions.cards import mask_card
 from streamwise.operators.joins import interval_join
 from streamwise.operators.ordered import DEFAULT_CHUNK_ROWS, ordered_scan
+from streamwise.session import materialize
 from streamwise.sources.tables import ARRIVAL_ORDER
 
 PURCHASE_FIELDS = (
@@ -236,15 +237,21 @@ def correlated_purchases(
     every purchase of either department that is in no pair, as a one-sided row.
     Cards are masked before the join, so unmasked numbers never reach it.
     """
-    source = masked(purchases)
+    if how not in ("inner", "full"):
+        raise ValueError(f"unsupported join type {how!r}")
+    wanted = [first_department.lower(), second_department.lower()]
+    source = masked(purchases).where(F.lower(F.col("department")).isin(wanted))
+    if how == "full":
+        # The pairs and both departments' rows are each read twice below.
+        source = materialize(source.select("part", "record_offset", "customer_id", "department",
+                                           "item_purchased", "price", "purchase_date"))
     c = _side(source, first_department, "c")
     e = _side(source, second_department, "e")
     pairs = interval_join(c, e, "c_customer", "e_customer", "c_time", "e_time", within_seconds)
     out = pairs.select(*_merge_pair())
     if how == "inner":
         return out
-    if how != "full":
-        raise ValueError(f"unsupported join type {how!r}")
+    out = materialize(out)
     # Unmatched sides: anti-joins on the record id, which is evenly spread.
     all_c = source.where(F.lower(F.col("department")) == F.lit(first_department.lower())).select(
         F.col("part").alias("c_part"),

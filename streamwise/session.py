@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here assumes: UTC event times, ANSI arithmetic, AQE for
 # runtime re-planning (coalescing small shuffles, splitting skewed join sides).
@@ -43,3 +43,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the checkpoint root."""
     return f"{checkpoint_root(spark)}/streamwise/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage.
+
+    Used where one intermediate result feeds several branches of a plan whose
+    column pruning differs, so Spark could not reuse the exchange and would
+    recompute (and re-shuffle) the input per branch. The rows are written by
+    a reliable checkpoint below ``spark.checkpoint.dir``, which also survives
+    the loss of the executors that computed them.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
