@@ -39,6 +39,20 @@ def lookup_join(
     return salted_big.join(salted_small, [*keys, salt], how).drop(salt)
 
 
+def offered_buckets(ts: Column, within_seconds: int) -> Column:
+    """Time buckets (of width ``2 * within_seconds``) a right-side row is
+    offered to: those of ``ts - within`` and ``ts + within``, one or two."""
+    w = int(within_seconds)
+    width = F.lit(2 * max(w, 1))
+    secs = F.unix_seconds(ts)
+    return F.array_distinct(F.array(F.floor((secs - F.lit(w)) / width), F.floor((secs + F.lit(w)) / width)))
+
+
+def time_bucket(ts: Column, within_seconds: int) -> Column:
+    """The bucket (of width ``2 * within_seconds``) holding ``ts``."""
+    return F.floor(F.unix_seconds(ts) / F.lit(2 * max(int(within_seconds), 1)))
+
+
 def interval_join(
     left: DataFrame,
     right: DataFrame,
@@ -51,22 +65,18 @@ def interval_join(
     """Inner join of rows with equal keys whose times differ by at most
     ``within_seconds`` (both bounds inclusive, either side first).
 
-    Both sides are bucketed by time into buckets of ``within_seconds``; a
-    right row is offered to its own bucket and both neighbours, so every
-    matching pair meets in exactly one bucket. The equi-join on (key, bucket)
-    spreads a very active key over its time buckets instead of one task, and
-    only rows at most two buckets apart are compared. Null keys and null times
-    never match.
+    Left rows fall in time buckets twice the bound wide; a right row is
+    offered to the buckets of its time minus and plus the bound (one or two
+    buckets), so every matching pair meets in exactly one bucket. The
+    equi-join on (key, bucket) spreads a very active key over its time
+    buckets instead of one task, and only rows at most one bucket apart are
+    compared. Null keys and null times never match.
 
     ``left`` and ``right`` must not share column names.
     """
-    width = max(int(within_seconds), 1)
     lb, rb = "__sw_lb", "__sw_rb"
-    lft = left.withColumn(lb, F.floor(F.unix_seconds(F.col(left_time)) / F.lit(width)))
-    rgt = right.withColumn(
-        rb, F.explode(F.sequence(F.floor(F.unix_seconds(F.col(right_time)) / F.lit(width)) - 1,
-                                 F.floor(F.unix_seconds(F.col(right_time)) / F.lit(width)) + 1))
-    )
+    lft = left.withColumn(lb, time_bucket(F.col(left_time), within_seconds))
+    rgt = right.withColumn(rb, F.explode(offered_buckets(F.col(right_time), within_seconds)))
     lag_us = F.unix_micros(F.col(right_time)) - F.unix_micros(F.col(left_time))
     cond: Column = (
         (lft[left_key] == rgt[right_key])

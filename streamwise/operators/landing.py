@@ -38,22 +38,27 @@ def merge_batch(spark: SparkSession, batch: DataFrame, target: str, columns: Seq
 
     Returns the number of partitions (``part`` values) the batch touched.
     """
-    batch = batch.select(*columns).dropDuplicates(list(RECORD_ID))
-    # One row per topic partition: the offset range this batch covers.
-    ranges = batch.groupBy("part").agg(F.min("record_offset").alias("lo"), F.max("record_offset").alias("hi")).collect()
-    if not ranges:
-        return 0
-    fresh = batch
-    if _exists(spark, target):
-        cond = None
-        for r in ranges:
-            c = (F.col("part") == F.lit(r["part"])) & F.col("record_offset").between(r["lo"], r["hi"])
-            cond = c if cond is None else cond | c
-        held = spark.read.parquet(target).where(cond).select(*RECORD_ID)
-        fresh = batch.join(held, list(RECORD_ID), "left_anti")
-    (fresh.repartition("part").sortWithinPartitions("record_offset")
-     .write.mode("append").partitionBy("part").parquet(target))
-    return len(ranges)
+    # The batch is read twice (its offset ranges, then the merge); it is one
+    # landing batch, so caching it is bounded by the batch size.
+    batch = batch.select(*columns).dropDuplicates(list(RECORD_ID)).persist()
+    try:
+        # One row per topic partition: the offset range this batch covers.
+        ranges = batch.groupBy("part").agg(F.min("record_offset").alias("lo"), F.max("record_offset").alias("hi")).collect()
+        if not ranges:
+            return 0
+        fresh = batch
+        if _exists(spark, target):
+            cond = None
+            for r in ranges:
+                c = (F.col("part") == F.lit(r["part"])) & F.col("record_offset").between(r["lo"], r["hi"])
+                cond = c if cond is None else cond | c
+            held = spark.read.parquet(target).where(cond).select(*RECORD_ID)
+            fresh = batch.join(held, list(RECORD_ID), "left_anti")
+        (fresh.repartition("part").sortWithinPartitions("record_offset")
+         .write.mode("append").partitionBy("part").parquet(target))
+        return len(ranges)
+    finally:
+        batch.unpersist()
 
 
 def merge_batches(
