@@ -30,10 +30,15 @@ TRADE_COLUMNS = (
 )
 
 
-def trades(spark: SparkSession, base_dir: str, columns: Iterable[str] = TRADE_COLUMNS) -> DataFrame:
-    """One row per trade record with the envelope and the given columns."""
+def trades(spark: SparkSession, base_dir: str, columns: Iterable[str] = TRADE_COLUMNS, where=None) -> DataFrame:
+    """One row per trade record with the envelope and the given columns
+    (``where`` filters before copies are dropped)."""
     cols = list(dict.fromkeys(["record_ts", *columns]))
-    return distinct_records(read_table(spark, base_dir, "stock_trades"), cols)
+    return distinct_records(read_table(spark, base_dir, "stock_trades"), cols, where=where)
+
+
+def _has(column: str):
+    return F.col(column).isNotNull()
 
 
 # ------------------------------------------------------------- share volume
@@ -41,7 +46,7 @@ def trades(spark: SparkSession, base_dir: str, columns: Iterable[str] = TRADE_CO
 
 def share_volume_by_symbol(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total traded shares per symbol with the industry of its first trade."""
-    return M.share_volume_by_symbol(trades(spark, base_dir, ["symbol", "shares", "industry"]))
+    return M.share_volume_by_symbol(trades(spark, base_dir, ["symbol", "shares", "industry"], where=_has("symbol")))
 
 
 def top_symbols_by_industry(spark: SparkSession, base_dir: str, k: int = M.TOP_K) -> DataFrame:
@@ -73,7 +78,7 @@ def snapshot_key_lookup(spark: SparkSession, base_dir: str, keys: Iterable[str]
     aggregation, so only the requested symbols are read and summed.
     """
     wanted = sorted(set(keys))
-    rows = trades(spark, base_dir, ["symbol", "shares", "industry"]).where(F.col("symbol").isin(wanted))
+    rows = trades(spark, base_dir, ["symbol", "shares", "industry"], where=F.col("symbol").isin(wanted))
     return M.share_volume_by_symbol(rows)
 
 
@@ -82,13 +87,13 @@ def snapshot_key_lookup(spark: SparkSession, base_dir: str, keys: Iterable[str]
 
 def reduce_trades_by_symbol(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each symbol's trades reduced to one record: shares summed, the rest from the first."""
-    return M.reduce_trades(trades(spark, base_dir))
+    return M.reduce_trades(trades(spark, base_dir, where=_has("symbol")))
 
 
 def ticker_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per symbol: sum of unit prices, shares bought, shares sold, latest trade time."""
     cols = ["symbol", "share_price", "shares", "purchase", "transaction_timestamp"]
-    return M.ticker_summary(trades(spark, base_dir, cols))
+    return M.ticker_summary(trades(spark, base_dir, cols, where=_has("symbol")))
 
 
 def recently_updated_summaries(
@@ -104,12 +109,12 @@ def recently_updated_summaries(
 
 def customer_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per customer: total shares, total money and volume-weighted average price."""
-    return M.customer_totals(trades(spark, base_dir, ["customer_id", "shares", "share_price"]))
+    return M.customer_totals(trades(spark, base_dir, ["customer_id", "shares", "share_price"], where=_has("customer_id")))
 
 
 def merge_customer_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily partial customer totals merged into overall totals; the latest day's label wins."""
-    partials = M.daily_customer_partials(trades(spark, base_dir, ["customer_id", "shares", "share_price"]))
+    partials = M.daily_customer_partials(trades(spark, base_dir, ["customer_id", "shares", "share_price"], where=_has("customer_id")))
     out = M.merge_customer_totals(partials, "session_info")
     return out.select("customer_id", "session_info", "total_shares", "total_price")
 
@@ -119,7 +124,7 @@ def customer_session_totals(
 ) -> DataFrame:
     """Each customer's trades split into sessions by idle gaps, with totals per session."""
     cols = ["customer_id", "shares", "share_price", "transaction_timestamp"]
-    return M.session_totals(trades(spark, base_dir, cols), gap_seconds, chunk_rows)
+    return M.session_totals(trades(spark, base_dir, cols, where=_has("customer_id")), gap_seconds, chunk_rows)
 
 
 def transaction_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -130,7 +135,7 @@ def transaction_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def windowed_trade_counts(spark: SparkSession, base_dir: str, window: str = "1 hour") -> DataFrame:
     """Trades per symbol in tumbling event-time windows."""
     cols = ["symbol", "transaction_timestamp"]
-    return M.windowed_counts(trades(spark, base_dir, cols), window)
+    return M.windowed_counts(trades(spark, base_dir, cols, where=_has("symbol")), window)
 
 
 def trade_event_times(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -149,7 +154,7 @@ def distinct_industries(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stock_performance(spark: SparkSession, base_dir: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Per trade: current values, 20-trade averages, differentials and look-back series."""
-    return M.stock_performance(trades(spark, base_dir, ["symbol", "share_price", "shares"]), chunk_rows=chunk_rows)
+    return M.stock_performance(trades(spark, base_dir, ["symbol", "share_price", "shares"], where=_has("symbol")), chunk_rows=chunk_rows)
 
 
 def moving_averages(spark: SparkSession, base_dir: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:

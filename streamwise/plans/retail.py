@@ -16,10 +16,11 @@ from streamwise.sources.tables import distinct_records, read_table
 ENVELOPE = ("part", "record_offset", "record_ts")
 
 
-def purchases(spark: SparkSession, base_dir: str, columns: Iterable[str] = R.PURCHASE_FIELDS) -> DataFrame:
-    """One row per store-purchase record with the envelope and the given columns."""
+def purchases(spark: SparkSession, base_dir: str, columns: Iterable[str] = R.PURCHASE_FIELDS, where=None) -> DataFrame:
+    """One row per store-purchase record with the envelope and the given columns
+    (``where`` filters before copies are dropped)."""
     cols = list(dict.fromkeys(["record_ts", *columns]))
-    return distinct_records(read_table(spark, base_dir, "store_purchases"), cols)
+    return distinct_records(read_table(spark, base_dir, "store_purchases"), cols, where=where)
 
 
 def masked_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -67,12 +68,13 @@ def department_branches(
     spark: SparkSession, base_dir: str, names: Sequence[str] = ("coffee", "electronics")
 ) -> DataFrame:
     """Purchases routed to the first department branch they match."""
-    return R.branches(purchases(spark, base_dir, ["department"]), names)
+    return R.branches(purchases(spark, base_dir, ["department"], where=_departments(*names)), names)
 
 
 def security_audit(spark: SparkSession, base_dir: str, watch_list: Sequence[str] = ("000000",)) -> DataFrame:
     """Purchases handled by watched employees: date, employee and item."""
-    p = purchases(spark, base_dir, ["purchase_date", "employee_id", "item_purchased"])
+    p = purchases(spark, base_dir, ["purchase_date", "employee_id", "item_purchased"],
+                  where=F.col("employee_id").isin(list(watch_list)))
     return R.security_audit(p, watch_list)
 
 
@@ -103,15 +105,19 @@ def pattern_totals_by_zip_hour(spark: SparkSession, base_dir: str) -> DataFrame:
 CORRELATION_COLUMNS = ["customer_id", "department", "item_purchased", "price", "purchase_date", "credit_card_number"]
 
 
+def _departments(*names: str):
+    return F.lower(F.col("department")).isin([n.lower() for n in names])
+
+
 def coffee_electronics_correlation(spark: SparkSession, base_dir: str, within_seconds: int = R.CORRELATION_WINDOW_SECONDS) -> DataFrame:
     """Coffee and electronics purchases by one customer within 20 minutes, merged per pair."""
-    p = purchases(spark, base_dir, CORRELATION_COLUMNS)
+    p = purchases(spark, base_dir, CORRELATION_COLUMNS, where=_departments("coffee", "electronics"))
     return R.correlated_purchases(p, within_seconds=within_seconds)
 
 
 def correlation_full_outer(spark: SparkSession, base_dir: str, within_seconds: int = R.CORRELATION_WINDOW_SECONDS) -> DataFrame:
     """The correlation pairs plus every unmatched coffee or electronics purchase."""
-    p = purchases(spark, base_dir, CORRELATION_COLUMNS)
+    p = purchases(spark, base_dir, CORRELATION_COLUMNS, where=_departments("coffee", "electronics"))
     return R.correlated_purchases(p, within_seconds=within_seconds, how="full")
 
 

@@ -32,13 +32,18 @@ def arrival(prefix: str | None = None) -> Column:
     return F.struct(*cols)
 
 
-def distinct_records(df: DataFrame, columns: Iterable[str] | None = None, record_id: Sequence[str] = RECORD_ID) -> DataFrame:
+def distinct_records(df: DataFrame, columns: Iterable[str] | None = None, record_id: Sequence[str] = RECORD_ID,
+                     where: Column | None = None) -> DataFrame:
     """One row per record: keep ``columns`` (plus the record id) and drop landed copies.
 
     Projecting first means the dedup shuffle only moves the columns a job needs.
     The shuffle is hashed on the record id, which is spread evenly whatever the
-    skew of business keys.
+    skew of business keys. ``where`` is applied before the dedup (copies are
+    identical, so this is equivalent), where it reaches the parquet scan and
+    shrinks the shuffle.
     """
+    if where is not None:
+        df = df.where(where)
     if columns is not None:
         keep = list(dict.fromkeys([*record_id, *columns]))
         df = df.select(*keep)
