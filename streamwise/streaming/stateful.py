@@ -42,31 +42,36 @@ REWARD_OUTPUT = StructType(
 REWARD_STATE = StructType([StructField("total", LongType())])
 
 
-def _gather(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
+def _gather(pdfs: Iterator[pd.DataFrame], columns: list[str]) -> dict[str, np.ndarray] | None:
+    """The key's rows of this micro-batch as numpy columns, in arrival order."""
     chunks = [p for p in pdfs if len(p)]
     if not chunks:
-        return pd.DataFrame()
-    pdf = pd.concat(chunks, ignore_index=True)
-    return pdf.sort_values(ARRIVAL, kind="stable").reset_index(drop=True)
+        return None
+    pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+    cols = {c: pdf[c].to_numpy() for c in dict.fromkeys([*ARRIVAL, *columns])}
+    order = np.lexsort((cols["record_offset"], cols["part"], cols["record_ts"]))
+    return {c: v[order] for c, v in cols.items()}
 
 
 def fold_rewards(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Running reward total of one key: one output row per purchase."""
-    total = int(state.get[0]) if state.exists else 0
-    pdf = _gather(pdfs)
-    if pdf.empty:
+    rows = _gather(pdfs, ["purchase_total", "current_reward_points"])
+    if rows is None:
         return
-    running = pdf["current_reward_points"].astype("int64").cumsum() + total
-    state.update((int(running.iloc[-1]),))
+    total = int(state.get[0]) if state.exists else 0
+    points = rows["current_reward_points"].astype("int64")
+    running = np.cumsum(points) + total
+    state.update((int(running[-1]),))
+    n = len(points)
     yield pd.DataFrame(
         {
-            "part": pdf["part"].astype("int32"),
-            "record_offset": pdf["record_offset"].astype("int64"),
-            "customer_key": pdf["customer_key"],
-            "purchase_total": pdf["purchase_total"].astype("float64"),
-            "current_reward_points": pdf["current_reward_points"].astype("int64"),
-            "total_reward_points": running.astype("int64"),
-            "days_from_last_purchase": np.zeros(len(pdf), dtype="int32"),
+            "part": rows["part"].astype("int32"),
+            "record_offset": rows["record_offset"].astype("int64"),
+            "customer_key": np.full(n, key[0], dtype=object),
+            "purchase_total": rows["purchase_total"].astype("float64"),
+            "current_reward_points": points,
+            "total_reward_points": running,
+            "days_from_last_purchase": np.zeros(n, dtype="int32"),
         }
     )
 
@@ -118,43 +123,43 @@ def make_performance_fold(k: int = 20):
             n0, p0, v0 = int(n0), np.asarray(p0, dtype=float), np.asarray(v0, dtype=float)
         else:
             n0, p0, v0 = 0, np.zeros(0), np.zeros(0)
-        pdf = _gather(pdfs)
-        if pdf.empty:
+        rows = _gather(pdfs, ["share_price", "shares"])
+        if rows is None:
             return
-        m, h = len(pdf), len(p0)
-        prices = np.concatenate([p0, pdf["share_price"].to_numpy(dtype=float)])
-        vols = np.concatenate([v0, pdf["shares"].to_numpy(dtype=float)])
+        m, h = len(rows["part"]), len(p0)
+        prices = np.concatenate([p0, rows["share_price"].astype(float)])
+        vols = np.concatenate([v0, rows["shares"].astype(float)])
         n = n0 + np.arange(1, m + 1)
         avg_p = _window_means(prices, k, h, m, 0)
         avg_v = _window_means(vols, k, h, m, 0)
         prev_p = _window_means(prices, k, h, m, 1)
         prev_v = _window_means(vols, k, h, m, 1)
 
-        def differential(x: np.ndarray, mean: np.ndarray) -> list:
-            out = []
-            for ni, xi, mi in zip(n, x, mean):
-                if ni <= k:
-                    out.append(0.0)
-                elif mi == 0 or np.isnan(mi):
-                    out.append(None)
-                else:
-                    out.append((xi / mi - 1.0) * 100.0)
-            return out
+        def differential(x: np.ndarray, mean: np.ndarray) -> pd.api.extensions.ExtensionArray:
+            # 0.0 through trade k, then the percent difference; null against a zero mean.
+            undefined = (n > k) & ((mean == 0) | np.isnan(mean))
+            with np.errstate(divide="ignore", invalid="ignore"):
+                value = np.where(n <= k, 0.0, (x / np.where(undefined, 1.0, mean) - 1.0) * 100.0)
+            return pd.arrays.FloatingArray(value, undefined)
+
+        def average(mean: np.ndarray) -> pd.api.extensions.ExtensionArray:
+            undefined = (n < k) | np.isnan(mean)
+            return pd.arrays.FloatingArray(np.where(undefined, 0.0, mean), undefined)
 
         starts = np.maximum(np.arange(h, h + m) - (k - 1), 0)
         ends = np.arange(h, h + m) + 1
         state.update((int(n[-1]), prices[-k:].tolist(), vols[-k:].tolist()))
         yield pd.DataFrame(
             {
-                "part": pdf["part"].astype("int32"),
-                "record_offset": pdf["record_offset"].astype("int64"),
-                "symbol": pdf["symbol"],
-                "current_price": pdf["share_price"].astype("float64"),
-                "current_share_volume": pdf["shares"].astype("int32"),
+                "part": rows["part"].astype("int32"),
+                "record_offset": rows["record_offset"].astype("int64"),
+                "symbol": np.full(m, key[0], dtype=object),
+                "current_price": rows["share_price"].astype("float64"),
+                "current_share_volume": rows["shares"].astype("int32"),
                 "price_differential": differential(prices[h:], prev_p),
                 "share_differential": differential(vols[h:], prev_v),
-                "current_average_price": [None if (ni < k or np.isnan(a)) else a for ni, a in zip(n, avg_p)],
-                "current_average_volume": [None if (ni < k or np.isnan(a)) else a for ni, a in zip(n, avg_v)],
+                "current_average_price": average(avg_p),
+                "current_average_volume": average(avg_v),
                 "share_price_lookback": [prices[s:e].tolist() for s, e in zip(starts, ends)],
                 "share_volume_lookback": [vols[s:e].tolist() for s, e in zip(starts, ends)],
             }
