@@ -8,6 +8,7 @@ from streamwise.functions.time import (
     WIRE_DATE_FORMAT,
     click_event_time,
     hour_start,
+    processing_time,
     trade_event_time,
 )
 
@@ -18,6 +19,7 @@ __all__ = [
     "hour_start",
     "labelled_line",
     "mask_card",
+    "processing_time",
     "record_dump_line",
     "to_dollars",
     "trade_event_time",

@@ -46,3 +46,8 @@ def hour_start(ts: Column | str) -> Column:
     """Start of the UTC hour holding ``ts`` (session time zone is UTC)."""
     ts = F.col(ts) if isinstance(ts, str) else ts
     return F.date_trunc("hour", ts)
+
+
+def processing_time() -> Column:
+    """Wall-clock time of the query (one value per batch or micro-batch)."""
+    return F.current_timestamp()

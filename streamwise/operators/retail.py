@@ -233,15 +233,16 @@ def correlated_purchases(
 
     A pair is a ``first_department`` and a ``second_department`` purchase with
     the same customer id whose purchase times differ by at most
-    ``within_seconds`` (inclusive, either first). ``how="full"`` also keeps
-    every purchase of either department that is in no pair, as a one-sided row.
+    ``within_seconds`` (inclusive, either first). ``how="left"`` also keeps
+    every first-department purchase in no pair, and ``how="full"`` every
+    purchase of either department in no pair, as one-sided rows.
     Cards are masked before the join, so unmasked numbers never reach it.
     """
-    if how not in ("inner", "full"):
+    if how not in ("inner", "left", "full"):
         raise ValueError(f"unsupported join type {how!r}")
     wanted = [first_department.lower(), second_department.lower()]
     source = masked(purchases).where(F.lower(F.col("department")).isin(wanted))
-    if how == "full":
+    if how != "inner":
         # The pairs and both departments' rows are each read twice below.
         source = materialize(source.select("part", "record_offset", "customer_id", "department",
                                            "item_purchased", "price", "purchase_date"))
@@ -281,4 +282,6 @@ def correlated_purchases(
                ("c_price", "double"), ("c_time", "timestamp")]]
     only_c = lonely_c.select("*", *none_e).select(*_merge_pair())
     only_e = lonely_e.select("*", *none_c).select(*_merge_pair())
+    if how == "left":
+        return out.unionByName(only_c)
     return out.unionByName(only_c).unionByName(only_e)

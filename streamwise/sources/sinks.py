@@ -57,3 +57,30 @@ def write_jdbc(df: DataFrame, url: str, table: str, *, batch_size: int = 1000, p
     if column_types:
         writer = writer.option("createTableColumnTypes", column_types)
     writer.jdbc(url, table)
+
+
+def peek(df: DataFrame, name: str):
+    """Pass rows through unchanged while counting them.
+
+    Returns the observed DataFrame and, for a batch DataFrame, an
+    ``Observation`` whose ``get`` holds ``{"rows": n}`` once an action has
+    run. For a stream the second value is None and the count arrives in each
+    micro-batch's progress event under ``observedMetrics[name]``.
+    """
+    from pyspark.sql import Observation
+
+    count = F.count(F.lit(1)).alias("rows")
+    if df.isStreaming:
+        return df.observe(name, count), None
+    obs = Observation(name)
+    return df.observe(obs, count), obs
+
+
+def with_key(df: DataFrame, key) -> DataFrame:
+    """Set the record key from the value (a column or expression); a
+    composite key is written as JSON."""
+    if isinstance(key, (list, tuple)):
+        key = F.to_json(F.struct(*[F.col(k) if isinstance(k, str) else k for k in key]))
+    elif isinstance(key, str):
+        key = F.col(key)
+    return df.withColumn("record_key", key.cast("string"))

@@ -262,3 +262,22 @@ def test_record_dump_line(spark):
     df = spark.createDataFrame([("t", 3, 42, None, "v")], "topic string, part int, record_offset bigint, record_key string, record_value string")
     (row,) = T.record_dump(df).collect()
     assert row.line == "key = null value = v with offset = 42 partition = 3"
+
+
+def test_left_correlation_keeps_only_lonely_coffee(spark):
+    rows = [purchase(1, department="Coffee", purchase_date=at(0)),
+            purchase(2, department="Electronics", purchase_date=at(5)),
+            purchase(3, department="Coffee", purchase_date=at(300)),
+            purchase(4, department="Electronics", customer_id="z", purchase_date=at(300))]
+    out = R.correlated_purchases(purchases(spark, rows), how="left").collect()
+    assert {(r.coffee_offset, r.electronics_offset) for r in out} == {(1, 2), (3, None)}
+
+
+def test_peek_counts_rows_and_passes_them_on(spark):
+    from streamwise.sources.sinks import peek, with_key
+
+    df = purchases(spark, [purchase(i) for i in range(7)])
+    seen, obs = peek(with_key(df, ["customer_id", "store_id"]), "purchases")
+    assert seen.count() == 7
+    assert obs.get["rows"] == 7
+    assert seen.select("record_key").first()[0] == '{"customer_id":"c1","store_id":"s1"}'
