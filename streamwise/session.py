@@ -54,5 +54,7 @@ def materialize(df: DataFrame) -> DataFrame:
     a reliable checkpoint below ``spark.checkpoint.dir``, which also survives
     the loss of the executors that computed them.
     """
-    checkpoint_root(df.sparkSession)
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
     return df.checkpoint(eager=True)
