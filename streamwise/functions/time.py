@@ -43,9 +43,9 @@ def click_event_time(ts_struct: Column | str = "timestamp") -> Column:
 
 
 def hour_start(ts: Column | str) -> Column:
-    """Start of the UTC hour holding ``ts`` (session time zone is UTC)."""
+    """Start of the UTC hour holding ``ts``, whatever the session time zone."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_trunc("hour", ts)
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3600)) * F.lit(3600))
 
 
 def processing_time() -> Column:

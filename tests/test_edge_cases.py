@@ -281,3 +281,27 @@ def test_peek_counts_rows_and_passes_them_on(spark):
     assert seen.count() == 7
     assert obs.get["rows"] == 7
     assert seen.select("record_key").first()[0] == '{"customer_id":"c1","store_id":"s1"}'
+
+
+def test_lookup_join_salted_fallback_equals_broadcast(spark):
+    from streamwise.operators.joins import lookup_join
+
+    big = spark.createDataFrame([(i, ["a", "b", "c", None][i % 4]) for i in range(200)], "id int, k string")
+    small = spark.createDataFrame([("a", 1), ("b", 2), ("z", 9)], "k string, v int")
+    broadcast = sorted(lookup_join(big, small, ["k"]).collect(), key=repr)
+    salted = sorted(lookup_join(big, small, ["k"], max_broadcast_rows=0, salt_buckets=7).collect(), key=repr)
+    assert salted == broadcast
+    assert len(salted) == 200 and sum(1 for r in salted if r.v is None) == 100
+
+
+def test_hour_start_ignores_session_time_zone(spark):
+    from streamwise.functions.time import hour_start
+
+    df = spark.createDataFrame([(dt.datetime(2026, 3, 2, 10, 59, 59, tzinfo=dt.timezone.utc),)], "t timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        got = df.select(F.unix_seconds(hour_start("t"))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == int(dt.datetime(2026, 3, 2, 10, tzinfo=dt.timezone.utc).timestamp())
