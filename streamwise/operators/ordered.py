@@ -70,7 +70,6 @@ def ordered_scan(
     key: Sequence[str],
     order: Sequence[str],
     *,
-    time_col: str | None = None,
     position: str | None = "seq_n",
     running: Mapping[str, Column] | None = None,
     frames: Callable[[WindowSpec], Mapping[str, Column]] | None = None,
@@ -83,9 +82,9 @@ def ordered_scan(
     Args:
         df: input rows; ``order`` must be unique within ``key``.
         key: grouping columns (null is a key value of its own).
-        order: sort columns within a key, ascending with nulls first.
-        time_col: timestamp used to cut hot keys into chunks; defaults to
-            ``order[0]``, which should then be a timestamp.
+        order: sort columns within a key, ascending with nulls first; the
+            first must be a timestamp (hot keys are cut into chunks by it,
+            which keeps each chunk a contiguous run of the order).
         position: name of the 1-based position column, or None.
         running: output name -> numeric expression; adds the inclusive
             running sum of each expression within the key.
@@ -101,7 +100,7 @@ def ordered_scan(
     key = list(key)
     order = list(order)
     running = dict(running or {})
-    time_col = time_col or order[0]
+    time_col = order[0]
 
     # Several branches below read the input; compute it once.
     base = materialize(df.withColumn(_T, F.unix_micros(F.col(time_col))))
