@@ -213,6 +213,12 @@ def trade_ledger_append(spark: SparkSession, base_dir: str) -> DataFrame:
     return ledger_rows(trades.withColumn("txn_id", txn_id.cast("long"))).select(*LEDGER_COLUMNS)
 
 
+def run_trade_ledger_append(spark: SparkSession, base_dir: str, ledger_path: str) -> None:
+    """Append the incoming trades to a parquet ledger folder; existing files
+    are never rewritten (append mode, one commit for the write)."""
+    trade_ledger_append(spark, base_dir).write.mode("append").parquet(ledger_path)
+
+
 def append_to_ledger_jdbc(trades: DataFrame, url: str, table: str = "TRANSACTIONS", batch_size: int = 1000,
                           properties: dict[str, str] | None = None) -> None:
     """Insert trades into a JDBC ledger whose ``TXN_ID`` the database assigns.

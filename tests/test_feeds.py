@@ -89,3 +89,36 @@ def test_partition_by_customer_keeps_a_customer_in_one_bucket(spark, scratch, od
     retail.write_by_customer(df, path, 8)
     back = spark.read.parquet(path)
     assert back.count() == df.count()
+
+
+def test_topic_jobs_write_their_outputs(spark, scratch, odd_dir):
+    kv = os.path.join(scratch, "kv")
+    feeds.run_kv_line_ingest(spark, odd_dir, kv, topics=["a", "b", "a"])
+    pairs = spark.read.parquet(os.path.join(kv, "topics"))
+    n = feeds.kv_line_ingest(spark, odd_dir).count()
+    assert pairs.count() == 2 * n
+    assert spark.read.parquet(os.path.join(kv, "quarantine")).count() > 0
+
+    dump = os.path.join(scratch, "dump")
+    feeds.run_topic_record_dump(spark, odd_dir, dump)
+    assert spark.read.text(dump).count() == feeds.topic_record_dump(spark, odd_dir).count()
+
+    ticks = os.path.join(scratch, "ticks")
+    feeds.run_multi_topic_publish(spark, odd_dir, ticks)
+    assert spark.read.parquet(ticks).count() == feeds.multi_topic_publish(spark, odd_dir).count()
+
+    out = os.path.join(scratch, "export")
+    feeds.run_purchase_json_export(spark, odd_dir, out)
+    assert spark.read.parquet(out).count() == feeds.purchase_json_export(spark, odd_dir).count()
+
+
+def test_file_ledger_append_keeps_existing_rows(spark, scratch, odd_dir):
+    ledger = os.path.join(scratch, "ledger")
+    read_table(spark, odd_dir, "trade_ledger").write.parquet(ledger)
+    before = rows_of_spark(spark.read.parquet(ledger))
+    feeds.run_trade_ledger_append(spark, odd_dir, ledger)
+    after = spark.read.parquet(ledger)
+    assert after.select("txn_id").distinct().count() == after.count()
+    old = spark.createDataFrame(spark.read.parquet(ledger).where(F.col("txn_id") <= max(r[0] for r in before)).collect(),
+                                after.schema)
+    assert not diff(rows_of_spark(old), before)
