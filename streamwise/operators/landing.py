@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RECORD_ID = ("part", "record_offset")
+OFFSET_BLOCK = 1_000_000
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -54,7 +55,11 @@ def merge_batch(spark: SparkSession, batch: DataFrame, target: str, columns: Seq
                 cond = c if cond is None else cond | c
             held = spark.read.parquet(target).where(cond).select(*RECORD_ID)
             fresh = batch.join(held, list(RECORD_ID), "left_anti")
-        (fresh.repartition("part").sortWithinPartitions("record_offset")
+        # Hashed by (partition, block of offsets): a write task holds whole
+        # offset blocks, never a whole topic partition, and files are sorted by
+        # offset, so later merges prune row groups by offset range.
+        block = F.floor(F.col("record_offset") / F.lit(OFFSET_BLOCK))
+        (fresh.repartition("part", block).sortWithinPartitions("part", "record_offset")
          .write.mode("append").partitionBy("part").parquet(target))
         return len(ranges)
     finally:
