@@ -15,6 +15,7 @@ from tests.rows import at, purchase, purchases, trade, trades
 
 
 def test_card_masking(spark):
+    # Made-up card numbers.
     cards = ["1111-2222-3333-4444", "1-2-3", "1-2-3-", "", "1-2-3-4-5", "1-2-3--5", "1111 2222 3333 4444", None,
              "1111-2222-3333-4444-", "1--2-3-4"]
     df = spark.createDataFrame([(c,) for c in cards], "c string")
@@ -24,6 +25,7 @@ def test_card_masking(spark):
 
 
 def test_masking_a_masked_card_keeps_it(spark):
+    # Made-up card numbers.
     df = spark.createDataFrame([("1111-2222-3333-4444",), ("1-2",), ("9-9-9-9-9",)], "c string")
     once = df.select(mask_card("c").alias("c"))
     twice = once.select(mask_card("c").alias("c"))

@@ -122,3 +122,27 @@ def test_file_ledger_append_keeps_existing_rows(spark, scratch, odd_dir):
     old = spark.createDataFrame(spark.read.parquet(ledger).where(F.col("txn_id") <= max(r[0] for r in before)).collect(),
                                 after.schema)
     assert not diff(rows_of_spark(old), before)
+
+
+def test_rejects_are_exactly_the_records_not_decoded(spark, odd_dir):
+    from streamwise.plans.reference import reference_sql
+    from tests.compare import duck
+
+    con = duck(odd_dir)
+    for topic, ref, rejects in [("transactions", "purchase_json_ingest", feeds.purchase_json_rejects),
+                                ("stock-transactions", "trade_json_ingest", feeds.trade_json_rejects)]:
+        accepted = {tuple(r[:2]) for r in con.execute(reference_sql(ref)).fetchall()}
+        every = {tuple(r) for r in con.execute(
+            f"SELECT DISTINCT part, record_offset FROM topic_log WHERE topic = '{topic}' AND record_value IS NOT NULL"
+        ).fetchall()}
+        got = rejects(spark, odd_dir)
+        ids = {(r.part, r.record_offset) for r in got.collect()}
+        assert ids == every - accepted
+        assert got.where(F.col("reason").isNull() | F.col("record_value").isNull()).count() == 0
+
+
+def test_click_quarantine_complements_valid_clicks(spark, odd_dir):
+    valid = {(r.part, r.record_offset) for r in feeds.click_event_normalize(spark, odd_dir).collect()}
+    bad = {(r.part, r.record_offset) for r in feeds.click_quarantine(spark, odd_dir).collect()}
+    every = {(r.part, r.record_offset) for r in read_table(spark, odd_dir, "click_events").select("part", "record_offset").distinct().collect()}
+    assert not (valid & bad) and valid | bad == every
