@@ -56,10 +56,16 @@ def _raw_fields(value: Column, fields: Sequence[str]) -> Column:
 
 
 def is_single_object(value: Column) -> Column:
-    """True when the text is exactly one well-formed JSON object."""
-    root_is_object = F.json_object_keys(value).isNotNull()
+    """True when the text is exactly one well-formed JSON object.
+
+    Wrapping the text in brackets and parsing it as an array checks that it
+    is well formed and holds exactly one value (trailing text or a second
+    value fails); the value is an object when its first non-blank character
+    is ``{``. One parse, besides the one that reads the fields.
+    """
+    starts_as_object = value.rlike(r"^[ \t\r\n]*\{")
     wrapped = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>")
-    return F.coalesce(root_is_object & (F.size(wrapped) == F.lit(1)), F.lit(False))
+    return F.coalesce(starts_as_object & (F.size(wrapped) == F.lit(1)), F.lit(False))
 
 
 def _integral(raw: Column) -> tuple[Column, Column]:
