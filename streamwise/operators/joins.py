@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamwise.session import materialize
+
 # A lookup side up to this many rows is broadcast; beyond it the join falls
 # back to a salted shuffle join.
 MAX_BROADCAST_ROWS = 2_000_000
@@ -23,13 +25,14 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``big`` to a lookup table on equal ``keys`` (nulls never match).
 
-    The lookup side is counted first (stopping after ``max_broadcast_rows + 1``
-    rows). Within that bound it is broadcast, so ``big`` is not shuffled at
-    all, whatever the skew of its keys. Beyond it, ``big`` is salted by a hash
-    of its own columns and the lookup rows are copied once per salt value, so
-    a hot key is spread over ``salt_buckets`` tasks.
+    The lookup side is computed once (checkpointed) and counted. Within
+    ``max_broadcast_rows`` it is broadcast, so ``big`` is not shuffled at all,
+    whatever the skew of its keys. Beyond it, ``big`` is salted by a hash of
+    its own columns and the lookup rows are copied once per salt value, so a
+    hot key is spread over ``salt_buckets`` tasks.
     """
     keys = list(keys)
+    small = materialize(small)
     n = small.limit(max_broadcast_rows + 1).count()
     if n <= max_broadcast_rows:
         return big.join(F.broadcast(small), keys, how)
