@@ -13,9 +13,6 @@ from streamwise.operators import retail as R
 from streamwise.operators.ordered import DEFAULT_CHUNK_ROWS
 from streamwise.sources.tables import distinct_records, read_table
 
-ENVELOPE = ("part", "record_offset", "record_ts")
-
-
 def purchases(spark: SparkSession, base_dir: str, columns: Iterable[str] = R.PURCHASE_FIELDS, where=None) -> DataFrame:
     """One row per store-purchase record with the envelope and the given columns
     (``where`` filters before copies are dropped)."""
