@@ -153,9 +153,14 @@ def ordered_scan(
                   for i in range(len(run_names))],
             )
         )
-        nexts = F.collect_list(F.struct(F.col(_CHUNK).alias("c"), F.col(_START).alias("s"))).over(
-            by_chunk.rowsBetween(1, max(lookback, 1)))
-        chunks = materialize(counted.withColumn("__sw_next", nexts))
+        if lookback > 0:
+            # Later chunks starting within `lookback` rows after this one ends
+            # (usually none or one), so the broadcast stays small.
+            following = F.collect_list(F.struct(F.col(_CHUNK).alias("c"), F.col(_START).alias("s"))).over(
+                by_chunk.rowsBetween(1, lookback))
+            reach = F.col(_START) + F.col(_CNT) - F.lit(1) + F.lit(lookback)
+            counted = counted.withColumn("__sw_next", F.filter(following, lambda x: x["s"] <= reach))
+        chunks = materialize(counted)
 
         # 3. Halo rows: the last `lookback` rows before each hot chunk.
         if lookback > 0:
