@@ -86,11 +86,13 @@ def parse_wire_date(raw: Column) -> Column:
 
 
 def _decode(records: DataFrame, strings: dict[str, str], numeric: dict[str, tuple[str, str]],
-            dates: dict[str, str], booleans: dict[str, str], order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+            dates: dict[str, str], booleans: dict[str, str], order: Sequence[str],
+            keep_envelope: bool = False) -> tuple[DataFrame, DataFrame]:
     fields = [*strings, *numeric, *dates, *booleans]
     v = F.col("record_value")
+    envelope = ["record_ts"] if keep_envelope else []
     doc = records.where(v.isNotNull()).select(
-        "part", "record_offset", "record_key", "record_value",
+        "part", "record_offset", "record_key", "record_value", *envelope,
         is_single_object(v).alias("_ok_json"),
         _raw_fields(v, fields).alias("_doc"),
     )
@@ -118,19 +120,21 @@ def _decode(records: DataFrame, strings: dict[str, str], numeric: dict[str, tupl
         reason = F.when(cond, F.lit(name)) if reason is None else reason.when(cond, F.lit(name))
     judged = doc.withColumn("reason", reason)
     rows = judged.where(F.col("reason").isNull()).select(
-        "part", "record_offset", "record_key", *[values[c].alias(c) for c in order]
+        "part", "record_offset", "record_key", *envelope, *[values[c].alias(c) for c in order]
     )
     rejects = judged.where(F.col("reason").isNotNull()).select("part", "record_offset", "record_key", "record_value", "reason")
     return rows, rejects
 
 
-def decode_purchases(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+def decode_purchases(records: DataFrame, keep_envelope: bool = False) -> tuple[DataFrame, DataFrame]:
     """Typed purchases from JSON records: missing quantity and price read as
     0 and 0.0, missing strings and date as null, unknown fields ignored.
 
     A record is rejected when its value is not one JSON object, when quantity
     or price is present but not a number (or a string holding one; quantity
     integral), or when purchaseDate is present but not in the wire format.
+    ``keep_envelope`` also keeps ``record_ts``, which the streaming jobs need
+    for arrival order.
     """
     order = [
         "first_name", "last_name", "customer_id", "credit_card_number", "item_purchased", "department",
@@ -143,10 +147,11 @@ def decode_purchases(records: DataFrame) -> tuple[DataFrame, DataFrame]:
         {"purchaseDate": "purchase_date"},
         {},
         order,
+        keep_envelope,
     )
 
 
-def decode_trades(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+def decode_trades(records: DataFrame, keep_envelope: bool = False) -> tuple[DataFrame, DataFrame]:
     """Typed trades from JSON records: missing shares 0, sharePrice 0.0,
     purchase false; missing strings and time null. ``purchase`` accepts a
     boolean or the string true/false in any case."""
@@ -158,6 +163,7 @@ def decode_trades(records: DataFrame) -> tuple[DataFrame, DataFrame]:
         {"transactionTimestamp": "transaction_timestamp"},
         {"purchase": "purchase"},
         order,
+        keep_envelope,
     )
 
 
