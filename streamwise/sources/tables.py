@@ -36,9 +36,16 @@ def distinct_records(df: DataFrame, columns: Iterable[str] | None = None, record
                      where: Column | None = None) -> DataFrame:
     """One row per record: keep ``columns`` (plus the record id) and drop landed copies.
 
-    Projecting first means the dedup shuffle only moves the columns a job needs.
-    The shuffle is hashed on the record id, which is spread evenly whatever the
-    skew of business keys. ``where`` is applied before the dedup (copies are
+    Copies of a record are identical rows, so dropping duplicate rows of the
+    projection equals keeping one row per record id. It is written as
+    ``distinct()``, which Spark runs as a hash aggregate keyed on the columns
+    (with map-side dedup before the shuffle); ``dropDuplicates(record_id)``
+    would keep ``first()`` of each string column, which forces a sort-based
+    aggregate that sorts all rows on both sides of the shuffle.
+
+    Projecting first means the shuffle only moves the columns a job needs; it
+    is hashed on whole rows, which spreads evenly whatever the skew of
+    business keys. ``where`` is applied before the dedup (copies are
     identical, so this is equivalent), where it reaches the parquet scan and
     shrinks the shuffle.
     """
@@ -47,7 +54,7 @@ def distinct_records(df: DataFrame, columns: Iterable[str] | None = None, record
     if columns is not None:
         keep = list(dict.fromkeys([*record_id, *columns]))
         df = df.select(*keep)
-    return df.dropDuplicates(list(record_id))
+    return df.distinct()
 
 
 def topic_records(df: DataFrame, topic: str, columns: Iterable[str] | None = None) -> DataFrame:
