@@ -34,6 +34,7 @@ def find_job(name: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and write its result."""
     parser = argparse.ArgumentParser(prog="streamwise", description=__doc__.splitlines()[0])
     parser.add_argument("job")
     parser.add_argument("base_dir")

@@ -89,6 +89,7 @@ def topic_record_dump(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_topic_record_dump(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    """Write the audit line of every raw record to a text sink."""
     sinks.write_lines(topic_record_dump(spark, base_dir).select("line"), out_dir)
 
 
@@ -132,6 +133,7 @@ def run_yelling_text(spark: SparkSession, base_dir: str, out_dir: str, out_topic
 
 
 def click_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per click record: symbol, link and the ``{seconds, nanos}`` time."""
     return distinct_records(read_table(spark, base_dir, "click_events"), ["symbol", "link", "timestamp"])
 
 
@@ -165,6 +167,7 @@ def multi_topic_publish(
 
 def run_multi_topic_publish(spark: SparkSession, base_dir: str, out_dir: str,
                             topics: Sequence[str] = ("stock-ticker-table", "stock-ticker-stream")) -> None:
+    """Write every tick to each target topic, keyed by symbol, as JSON."""
     rows = multi_topic_publish(spark, base_dir, topics)
     out = rows.select("topic", F.col("symbol").alias("record_key"),
                       F.to_json(F.struct("symbol", "price")).alias("record_value"))

@@ -18,6 +18,7 @@ ARRIVAL_ORDER = ("record_ts", "part", "record_offset")
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Location of the landed table ``name`` below ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
