@@ -71,3 +71,24 @@ def test_final_total_equals_sum_of_points(spark, odd_dir):
         F.max_by("total_reward_points", F.struct("record_ts", "part", "record_offset")).alias("t"),
         F.sum("current_reward_points").alias("s"))
     assert lasts.where("t != s").count() == 0
+
+
+@pytest.mark.parametrize("chunk_rows", [2, 1_000_000])
+def test_null_keys_and_null_times_follow_window_order(spark, chunk_rows):
+    import datetime as dt
+
+    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows = []
+    for i in range(40):
+        key = None if i % 7 == 0 else ("hot" if i % 2 else "cold")
+        ts = None if i % 5 == 0 else t0 + dt.timedelta(minutes=i)
+        rows.append((key, ts, i, float(i)))
+    df = spark.createDataFrame(rows, "k string, ts timestamp, seq bigint, v double")
+    w = Window.partitionBy("k").orderBy("ts", "seq")
+    want = rows_of_spark(df.select(
+        "seq", F.row_number().over(w).alias("n"),
+        F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("total"),
+        F.lag("v", 2).over(w).alias("lag2")))
+    got = ordered_scan(df, ["k"], ["ts", "seq"], position="n", running={"total": F.col("v")},
+                       frames=lambda ww: {"lag2": F.lag("v", 2).over(ww)}, lookback=2, chunk_rows=chunk_rows)
+    assert not diff(rows_of_spark(got.select("seq", "n", "total", "lag2")), want)
