@@ -20,7 +20,8 @@ from streamwise.plans import market, retail
 from streamwise.session import materialize
 from streamwise.sources import sinks
 from streamwise.sources.tables import arrival, read_table
-from streamwise.sources.topics import encode_purchases
+from streamwise.functions.time import WIRE_DATE_FORMAT
+from streamwise.sources.topics import purchase_json
 
 
 def _message(topic: str, key: Column, value: Column) -> Column:
@@ -41,22 +42,21 @@ def retail_fan_out_messages(purchases: DataFrame) -> DataFrame:
 
     Every purchase becomes three messages (``purchases``, ``patterns``,
     ``rewards``) with JSON values, built by one projection and ``inline``, so
-    the feed is scanned once however many outputs there are.
+    the feed is scanned once however many outputs there are. Works on batch
+    and streaming DataFrames.
     """
     m = R.masked(purchases)
-    doc = encode_purchases(m).select("part", "record_offset", F.col("record_value").alias("purchase_json"))
     amount = R.purchase_amount()
     pattern = F.to_json(F.struct(F.col("zip_code").alias("zipCode"), F.col("item_purchased").alias("item"),
-                                 F.col("purchase_date").alias("date"), amount.alias("amount")))
+                                 F.col("purchase_date").alias("date"), amount.alias("amount")),
+                        {"timestampFormat": WIRE_DATE_FORMAT, "timeZone": "UTC"})
     reward = F.to_json(F.struct(R.reward_key().alias("customerId"), amount.alias("purchaseTotal"),
                                 R.points(amount).alias("totalRewardPoints"), R.points(amount).alias("currentRewardPoints"),
                                 F.lit(0).alias("daysFromLastPurchase")))
-    rows = m.select("part", "record_offset", pattern.alias("pattern_json"), reward.alias("reward_json")).join(
-        doc, ["part", "record_offset"])
-    return rows.select(F.inline(F.array(
-        _message("purchases", F.lit(None), F.col("purchase_json")),
-        _message("patterns", F.lit(None), F.col("pattern_json")),
-        _message("rewards", F.lit(None), F.col("reward_json")),
+    return m.select(F.inline(F.array(
+        _message("purchases", F.lit(None), purchase_json()),
+        _message("patterns", F.lit(None), pattern),
+        _message("rewards", F.lit(None), reward),
     )))
 
 

@@ -167,18 +167,19 @@ def decode_trades(records: DataFrame, keep_envelope: bool = False) -> tuple[Data
     )
 
 
-def encode_purchases(purchases: DataFrame) -> DataFrame:
-    """JSON wire documents for purchases (camelCase fields, null fields left
-    out, dates in the wire format in UTC): ``part, record_offset, record_value``."""
+def purchase_json() -> Column:
+    """The purchase's JSON wire document (camelCase fields, null fields left
+    out, dates in the wire format in UTC), as a column expression."""
     snake = {v: k for k, v in PURCHASE_STRING_FIELDS.items()}
     snake.update({"quantity": "quantity", "price": "price", "purchase_date": "purchaseDate"})
     wire = {w: c for c, w in snake.items()}
     doc = F.struct(*[F.col(wire[w]).alias(w) for w in PURCHASE_WIRE_ORDER])
-    return purchases.select(
-        "part",
-        "record_offset",
-        F.to_json(doc, {"timestampFormat": WIRE_DATE_FORMAT, "timeZone": "UTC"}).alias("record_value"),
-    )
+    return F.to_json(doc, {"timestampFormat": WIRE_DATE_FORMAT, "timeZone": "UTC"})
+
+
+def encode_purchases(purchases: DataFrame) -> DataFrame:
+    """JSON wire documents for purchases: ``part, record_offset, record_value``."""
+    return purchases.select("part", "record_offset", purchase_json().alias("record_value"))
 
 
 def split_kv_lines(records: DataFrame, line: str = "record_value") -> tuple[DataFrame, DataFrame]:
