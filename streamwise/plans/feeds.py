@@ -72,6 +72,12 @@ def purchase_json_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.encode_purchases(R.masked(p))
 
 
+def trade_json_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trades encoded as wire JSON for the outbound trades topic, one document per record."""
+    cols = ["symbol", "sector", "industry", "shares", "share_price", "customer_id", "transaction_timestamp", "purchase"]
+    return T.encode_trades(distinct_records(read_table(spark, base_dir, "stock_trades"), cols))
+
+
 def run_purchase_json_export(spark: SparkSession, base_dir: str, out_dir: str, topic: str = "transactions") -> None:
     """Write the encoded purchases to an outbound topic, one message per record."""
     docs = purchase_json_export(spark, base_dir)

@@ -182,6 +182,29 @@ def encode_purchases(purchases: DataFrame) -> DataFrame:
     return purchases.select("part", "record_offset", purchase_json().alias("record_value"))
 
 
+TRADE_WIRE_FIELDS = {
+    "symbol": "symbol",
+    "sector": "sector",
+    "industry": "industry",
+    "shares": "shares",
+    "sharePrice": "share_price",
+    "customerId": "customer_id",
+    "transactionTimestamp": "transaction_timestamp",
+    "purchase": "purchase",
+}
+
+
+def encode_trades(trades: DataFrame) -> DataFrame:
+    """JSON wire documents for trades (camelCase fields, null fields left
+    out, times in the wire format in UTC): ``part, record_offset, record_value``."""
+    doc = F.struct(*[F.col(col).alias(wire) for wire, col in TRADE_WIRE_FIELDS.items()])
+    return trades.select(
+        "part",
+        "record_offset",
+        F.to_json(doc, {"timestampFormat": WIRE_DATE_FORMAT, "timeZone": "UTC"}).alias("record_value"),
+    )
+
+
 def split_kv_lines(records: DataFrame, line: str = "record_value") -> tuple[DataFrame, DataFrame]:
     """Split ``key:value`` lines. Empty pieces at the end are dropped; fewer
     than two pieces reject the line; later pieces are dropped; nothing is

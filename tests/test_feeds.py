@@ -146,3 +146,16 @@ def test_click_quarantine_complements_valid_clicks(spark, odd_dir):
     bad = {(r.part, r.record_offset) for r in feeds.click_quarantine(spark, odd_dir).collect()}
     every = {(r.part, r.record_offset) for r in read_table(spark, odd_dir, "click_events").select("part", "record_offset").distinct().collect()}
     assert not (valid & bad) and valid | bad == every
+
+
+def test_trade_export_then_ingest_gives_back_the_trades(spark, odd_dir):
+    from streamwise.sources import topics as T
+
+    docs = feeds.trade_json_export(spark, odd_dir).withColumn("record_key", F.lit(None).cast("string"))
+    back, rejects = T.decode_trades(docs)
+    assert rejects.count() == 0
+    cols = ["part", "record_offset", "symbol", "sector", "industry", "shares", "share_price", "customer_id",
+            "transaction_timestamp", "purchase"]
+    trades = feeds.distinct_records(read_table(spark, odd_dir, "stock_trades"), cols[2:])
+    want = trades.select(*cols)
+    assert not diff(rows_of_spark(back.select(*cols)), rows_of_spark(want))
