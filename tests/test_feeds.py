@@ -159,3 +159,11 @@ def test_trade_export_then_ingest_gives_back_the_trades(spark, odd_dir):
     trades = feeds.distinct_records(read_table(spark, odd_dir, "stock_trades"), cols[2:])
     want = trades.select(*cols)
     assert not diff(rows_of_spark(back.select(*cols)), rows_of_spark(want))
+
+
+def test_explicit_schemas_match_the_landed_tables(spark, odd_dir):
+    from streamwise.schemas import LANDED_TABLES, landed_schema
+
+    for name in LANDED_TABLES:
+        actual = read_table(spark, odd_dir, name).schema
+        assert [(f.name, f.dataType) for f in landed_schema(name)] == [(f.name, f.dataType) for f in actual], name
