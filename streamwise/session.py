@@ -6,8 +6,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings every job here assumes: UTC event times, ANSI arithmetic, AQE for
-# runtime re-planning (coalescing small shuffles, splitting skewed join sides).
+# Settings the jobs are written for: UTC session time, AQE for runtime
+# re-planning (coalescing small shuffles, splitting skewed join sides), and
+# Arrow for pandas transfers. ANSI arithmetic is Spark's default.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
