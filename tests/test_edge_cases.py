@@ -307,3 +307,17 @@ def test_hour_start_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == int(dt.datetime(2026, 3, 2, 10, tzinfo=dt.timezone.utc).timestamp())
+
+
+def test_ticker_summary_with_a_custom_buy_test(spark):
+    rows = [trade(1, share_price=2.0, shares=10, purchase=True), trade(2, share_price=3.0, shares=4, purchase=False)]
+    (s,) = M.ticker_summary(trades(spark, rows), is_buy=F.col("sector") == F.lit("purchase")).collect()
+    assert (s.amount, s.shares_purchased, s.shares_sold) == (5.0, 0, 14)
+
+
+def test_department_branches_are_disjoint(spark):
+    depts = ["coffee", "Coffee", "electronics", "ELECTRONICS", "toys"]
+    rows = [purchase(i, department=d) for i, d in enumerate(depts)]
+    out = R.branches(purchases(spark, rows), ["coffee", "electronics", "COFFEE"]).collect()
+    assert len(out) == len({r.record_offset for r in out}) == 4
+    assert {r.record_offset: r.branch for r in out} == {0: 1, 1: 1, 2: 2, 3: 2}
