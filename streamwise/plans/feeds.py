@@ -6,6 +6,7 @@ jobs that also write their outputs (tables, quarantine, topics, text).
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from streamwise.functions.time import click_event_time, click_time_problem
 from streamwise.operators import retail as R
+from streamwise.operators.market import utc_day
 from streamwise.operators.landing import merge_batches
 from streamwise.session import new_work_dir
 from streamwise.sources import sinks
@@ -270,10 +272,15 @@ def purchase_landing_merge(spark: SparkSession, base_dir: str, target: str | Non
     """
     target = target or new_work_dir(spark, "purchase_landing")
     feed = read_table(spark, base_dir, "store_purchases")
-    days = [r[0] for r in feed.select(F.to_date("record_ts").alias("d")).distinct().orderBy("d").collect()]
-
-    def batch(day):
-        return lambda: feed.where(F.to_date("record_ts") == F.lit(day))
+    day = utc_day("record_ts")
+    days = [r[0] for r in feed.select(day.alias("d")).distinct().orderBy("d").collect()]
+
+    def batch(d):
+        # A half-open broker-time range, which parquet min/max statistics can
+        # prune, rather than a function of the column, which they cannot.
+        start = dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc)
+        end = start + dt.timedelta(days=1)
+        return lambda: feed.where((F.col("record_ts") >= F.lit(start)) & (F.col("record_ts") < F.lit(end)))
 
     merge_batches(spark, [(str(d), batch(d)) for d in days], target, LANDING_COLUMNS)
     return spark.read.parquet(target).select(*LANDING_COLUMNS)
