@@ -1,0 +1,45 @@
+"""Connected components of a graph held as a table of edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from streamwise.llm.tables import keep
+
+
+def _to_smallest(edges: DataFrame, of_larger: bool) -> DataFrame:
+    """Links neighbours of each node to the smallest one of its neighbourhood.
+
+    ``of_larger``: only neighbours larger than the node move; otherwise the
+    smaller ones and the node itself. The smallest neighbour comes from an
+    aggregate that combines before the shuffle, and the join back is one that
+    Spark can split, so a node with very many neighbours is no bottleneck.
+    """
+    both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    near = both if of_larger else both.where("b < a")
+    least = near.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
+    moved = near.join(least, "a")
+    if of_larger:
+        moved = moved.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    else:
+        moved = moved.select(F.col("b").alias("a"), F.col("low").alias("b")).unionAll(least.select("a", F.col("low").alias("b")))
+    return moved.where("a > b").distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``id, component`` of every node of the edges ``a, b``; a component is named by its smallest id.
+
+    Alternates between attaching larger and smaller neighbours to the smallest
+    one until every component is a star, which takes about log(n) rounds.
+    """
+    stars = keep(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct(), "components")
+    before = None
+    while True:
+        state = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before or not state[0]:
+            break
+        before = state
+        stars = keep(_to_smallest(_to_smallest(stars, True), False), "components")
+    return stars.select(F.col("a").alias("id"), F.col("b").alias("component")).unionAll(
+        stars.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
