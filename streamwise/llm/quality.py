@@ -90,7 +90,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE
     Without both classes every text scores one half.
     """
     labels = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("class"))
-    counts = document_frequencies(docs.select("doc_id", "text").join(labels, "doc_id"), quality_features)
+    # A merge join at every size: the labels grow with the documents.
+    counts = document_frequencies(docs.select("doc_id", "text").join(labels.hint("merge"), "doc_id"), quality_features)
     if len(counts) < 2:
         return QualityModel(np.zeros(FEATURES + 1), 0.0, 0.0)
     ratios = log_count_ratios(counts[1], counts[0])
