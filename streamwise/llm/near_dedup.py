@@ -137,7 +137,8 @@ def _confirmed_links(docs: DataFrame, sketches: DataFrame, clusters: DataFrame)
     placed = sets.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
     others = F.filter(F.sequence(F.lit(0), F.greatest(F.col("blocks") - 1, F.lit(1))), lambda i: i != F.col("own"))
     dealt = placed.withColumn("other", F.explode(others))
-    texts = docs.select("doc_id", "text").join(dealt, "doc_id").select(
+    # A merge join at every size: the table of candidates grows with the documents.
+    texts = docs.select("doc_id", "text").join(dealt.hint("merge"), "doc_id").select(
         "set_id", "text", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     return texts.groupBy("component", "i", "j").applyInArrow(_confirm, "a long, b long")
 
@@ -154,7 +155,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sketches = keep(docs.mapInArrow(_sketch, "doc_id long, n_shingles long, set_id long, bands array<long>"), "near-dedup")
     bands = sketches.select("set_id", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last")
-    candidates = bands.join(shared, "band").select(F.col("set_id").alias("a"), F.col("first").alias("b"))
+    candidates = bands.join(shared.hint("merge"), "band").select(F.col("set_id").alias("a"), F.col("first").alias("b"))
     links = _confirmed_links(docs, sketches, connected_components(candidates))
     linked = connected_components(links)
 
@@ -169,7 +170,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """The document with the smallest id of each component, with the columns of ``docs``."""
-    return docs.join(near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    dropped = near_duplicates(docs).where("not kept").select("doc_id")
+    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def document_components(spark: SparkSession, base_dir: str) -> DataFrame:
