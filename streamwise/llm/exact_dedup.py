@@ -147,7 +147,8 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     """One document of each group of equal texts, with the columns of ``docs``."""
     rows = docs.select("doc_id", "text")
     dropped = find_copies(rows).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    # A merge join at every size: the ids grow with the documents.
+    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
