@@ -12,9 +12,11 @@ scans keep the same ranks in a heap.
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import json
 import os
+import struct
 import unicodedata
 from collections.abc import Iterator
 
@@ -22,15 +24,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from streamwise.llm.tables import documents
 
 NO_PAIR = 1 << 40
 SCAN_LIMIT = 400  # parts; longer words use the heap
-CACHED_WORDS = 800_000
+CACHED_WORDS = 300_000
+PART_BYTES = 4 << 20  # of text or ids handled at once
 # The space characters that str.split() knows and the tokenizer does not.
 _CONTROL_SEPARATORS = regex.compile("[\x1c-\x1f]")
 
@@ -105,18 +107,24 @@ class BytePairCoder:
                     heapq.heappush(heap, (r, a))
         return [p for p in parts if p >= 0]
 
-    def _piece(self, piece: str) -> bytes:
-        """Ids of one piece without white space, as little-endian 32-bit integers."""
-        ids: list[int] = []
-        for word in [piece] if piece.isalpha() else self.words.findall(piece):
-            raw = word.encode("utf-8")
-            ids += self.merge([self.inner[b] for b in raw[:-1]] + [self.last[raw[-1]]])
-        found = np.array(ids, "<u4").tobytes()
-        if len(piece) <= 64:
+    def _remember(self, piece: str, ids: bytes) -> bytes:
+        if len(piece) <= 32:
             if len(self.known) >= CACHED_WORDS:
                 self.known.clear()
-            self.known[piece] = found
-        return found
+            self.known[piece] = ids
+        return ids
+
+    def _word(self, word: str) -> bytes:
+        raw = word.encode("utf-8")
+        ids = self.merge([self.inner[b] for b in raw[:-1]] + [self.last[raw[-1]]])
+        return self._remember(word, struct.pack(f"<{len(ids)}I", *ids))
+
+    def _piece(self, piece: str) -> bytes:
+        """Ids of one piece without white space, as little-endian 32-bit integers."""
+        if piece.isalpha():
+            return self._word(piece)
+        known = self.known
+        return self._remember(piece, b"".join([known.get(w) or self._word(w) for w in self.words.findall(piece)]))
 
     def _plain(self, text: str) -> bytes:
         # Lower-casing works character by character: a capital sigma never
@@ -147,66 +155,54 @@ def _coder(spec) -> BytePairCoder:
     return _coders[key]
 
 
-def _slices(lengths: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
-    """Row ranges of at most ``limit`` summed length, one row at least."""
+def _parts(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
+    """The batch in slices whose sizes add up to ``limit`` at most, one row at least."""
     start, total = 0, 0
-    for i, n in enumerate(lengths):
+    for i, n in enumerate(sizes):
         if total + n > limit and i > start:
-            yield start, i
+            yield batch.slice(start, i - start)
             start, total = i, 0
         total += n
-    yield start, len(lengths)
-
-
-class BytePairTokenizer:
-    """Adds ids to texts and texts to ids; the vocabulary travels as a broadcast of a few megabytes."""
+    if start < len(sizes):
+        yield batch.slice(start)
 
-    def __init__(self, spark: SparkSession, path: str):
-        with open(path, encoding="utf-8") as f:
-            self._spec = spark.sparkContext.broadcast(f.read())
 
-    def encode(self, text: Column | str) -> Column:
-        """array<int> of token ids; a null or empty text has none."""
-        spec = self._spec
+def _sizes(column: pa.Array, length) -> np.ndarray:
+    return pc.fill_null(length(column), 0).to_numpy(zero_copy_only=False)
 
-        @F.arrow_udf("array<int>")
-        def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            coder = _coder(spec)
-            for texts in batches:
-                found = [coder.encode(t.as_py()) for t in texts]
-                ends = np.cumsum([0] + [len(f) // 4 for f in found]).astype(np.int32)
-                yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), "<i4")))
 
-        return encode_texts(text)
+def _encoded(batches: Iterator[pa.RecordBatch], spec) -> Iterator[pa.RecordBatch]:
+    """Adds ``ids`` to rows with ``text``."""
+    coder = _coder(spec)
+    for batch in batches:
+        for part in _parts(batch, _sizes(batch["text"], pc.binary_length), PART_BYTES):
+            found = [coder.encode(t.as_py()) for t in part["text"]]
+            ends = np.cumsum([0] + [len(f) // 4 for f in found]).astype(np.int32)
+            yield part.append_column("ids", pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), "<i4"))))
 
-    def decode(self, ids: Column | str) -> Column:
-        """Text of an id array: its tokens joined by spaces; null and no ids give an empty text."""
-        spec = self._spec
 
-        @F.arrow_udf("string")
-        def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            coder = _coder(spec)
-            for lists in batches:
-                lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
-                texts = []
-                for a, b in _slices(lengths, 1_000_000):
-                    ends = np.cumsum(np.concatenate([[0], lengths[a:b]])).astype(np.int32)
-                    tokens = coder.tokens.take(lists[a:b].flatten())
-                    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), tokens), " ")
-                    texts.append(joined)
-                yield pa.concat_arrays(texts) if texts else pa.array([], pa.string())
+def _decoded(batches: Iterator[pa.RecordBatch], spec) -> Iterator[pa.RecordBatch]:
+    """Adds ``decoded`` to rows with ``ids``."""
+    coder = _coder(spec)
+    for batch in batches:
+        for part in _parts(batch, _sizes(batch["ids"], pc.list_value_length), PART_BYTES):
+            lengths = _sizes(part["ids"], pc.list_value_length)
+            ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+            tokens = coder.tokens.take(part["ids"].flatten())
+            yield part.append_column("decoded", pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), tokens), " "))
 
-        return decode_ids(ids)
 
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Token count and SHA-256 of ids (little-endian, 32 bits each) and of decoded text."""
+    def sha256(data: bytes) -> str:
+        return hashlib.sha256(data).hexdigest()
 
-@F.arrow_udf(StringType())
-def ids_sha256(lists: pa.Array) -> pa.Array:
-    """SHA-256 of the ids as little-endian unsigned 32-bit integers."""
-    import hashlib
-
-    ends = lists.offsets.to_numpy()
-    values = lists.values.to_numpy(zero_copy_only=False).astype("<u4", copy=False)
-    return pa.array([hashlib.sha256(values[a:b].tobytes()).hexdigest() for a, b in zip(ends, ends[1:])], pa.string())
+    for batch in batches:
+        ids = [np.asarray(i.values, "<u4").tobytes() for i in batch["ids"]]
+        yield pa.record_batch({
+            "doc_id": batch["doc_id"], "n_tokens": pa.array([len(i) // 4 for i in ids], pa.int64()),
+            "ids_sha256": pa.array(map(sha256, ids), pa.string()),
+            "decoded_sha256": pa.array([sha256(t.as_py().encode()) for t in batch["decoded"]], pa.string())})
 
 
 def default_vocabulary() -> str:
@@ -214,23 +210,40 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def _shared_vocabulary(df: DataFrame, vocabulary: str | None):
+    """The file's content, a few megabytes, for every task."""
+    with open(vocabulary or default_vocabulary(), encoding="utf-8") as f:
+        return df.sparkSession.sparkContext.broadcast(f.read())
+
+
 def encode_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """``docs`` with ``ids`` (array<int>), the tokens of each whole text.
+    """``docs`` with ``ids`` (array<int>), the tokens of each whole ``text``.
 
     Null and empty texts get an empty array. All other columns stay; one named
     ``ids`` is replaced.
     """
-    coder = BytePairTokenizer(docs.sparkSession, vocabulary or default_vocabulary())
-    return docs.withColumn("ids", coder.encode("text"))
+    docs, spec = docs.drop("ids"), _shared_vocabulary(docs, vocabulary)
+    schema = StructType([*docs.schema.fields, StructField("ids", ArrayType(IntegerType()))])
+    return docs.mapInArrow(lambda batches: _encoded(batches, spec), schema)
+
+
+def decode_documents(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """``encoded`` with ``decoded``, the tokens of ``ids`` joined by spaces.
+
+    Null and empty arrays give an empty text. A column named ``decoded`` is
+    replaced.
+    """
+    encoded, spec = encoded.drop("decoded"), _shared_vocabulary(encoded, vocabulary)
+    schema = StructType([*encoded.schema.fields, StructField("decoded", StringType())])
+    return encoded.mapInArrow(lambda batches: _decoded(batches, spec), schema)
 
 
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Token count and digests of ids and decoded text, per document."""
-    coder = BytePairTokenizer(spark, default_vocabulary())
-    encoded = documents(spark, base_dir).select("doc_id", coder.encode("text").alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        ids_sha256("ids").alias("ids_sha256"),
-        F.sha2(F.encode(coder.decode("ids"), "UTF-8"), 256).alias("decoded_sha256"),
-    )
+    """Token count and digests of ids and decoded text, per document.
+
+    Encodes, decodes and digests in one pass, so that no ids leave a task.
+    """
+    docs = documents(spark, base_dir).select("doc_id", "text")
+    spec = _shared_vocabulary(docs, None)
+    return docs.mapInArrow(lambda batches: _digests(_decoded(_encoded(batches, spec), spec)),
+                           "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
