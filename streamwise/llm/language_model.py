@@ -31,7 +31,7 @@ from streamwise.llm.tables import documents, keep
 from streamwise.llm.words import WordHasher, mix, words_of
 
 CUTOFF = 5
-CHUNK_TOKENS = 4_000_000
+CHUNK_TOKENS = 2_000_000
 OWNED_TOKENS = 2_000_000  # of the input, per partition of a table of counts
 COMMON = 4_096  # a first word with this part of all tokens, or more, is split
 START = np.uint64(0x5851F42D4C957F2D)  # stands before the first word
@@ -210,7 +210,9 @@ class Pairs:
         before[1:] = chunk.tokens[:-1]
         before[chunk.starts] = len(chunk.words)
         pairs, self.inverse = np.unique((before << np.uint64(32)) | chunk.tokens, return_inverse=True)
-        self.first, self.second = (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        self.inverse = self.inverse.astype(np.uint32)
+        self.first, self.second = (pairs >> np.uint64(32)).astype(np.int32), pairs.astype(np.uint32).astype(np.int32)
+        del before, pairs
         self.known = known
         hashes = np.append(chunk.words, START)
         self.context = hashes[self.first]
@@ -257,20 +259,25 @@ def _count_pairs(pieces: pa.Table, model: WordModel) -> pa.Table:
 
 def _pair_chances(pairs: Pairs, answers: list[dict], model: WordModel, discounts: Discounts, common: dict[int, list[float]], texts: float) -> np.ndarray:
     """P(v | u) of each distinct pair of a chunk."""
-    counts, stats = np.zeros(len(pairs.first)), np.zeros((len(pairs.first), CUTOFF + 1))
+    counts, off, followed = (np.zeros(len(pairs.first)) for _ in range(3))
     given = {a["bucket"]: a for a in answers if a["step"] == 2}
     for bucket, own, begins in pairs.slices():
         counts[own] = unpack(given[bucket]["counts"], np.uint64)
-        per_context = unpack(given[bucket]["contexts"], np.float32).reshape(CUTOFF + 1, -1).T
-        stats[own] = np.repeat(per_context, np.diff(np.append(begins, len(own))), axis=0)
-    for name, values in common.items():
-        stats[pairs.common & (pairs.context.view(np.int64) == name)] = values
+        stats = unpack(given[bucket]["contexts"], np.float32).reshape(CUTOFF + 1, -1).T
+        runs = np.diff(np.append(begins, len(own)))
+        off[own], followed[own] = np.repeat(discounts.left(stats), runs), np.repeat(stats[:, -1], runs)
+    if common:
+        names = np.array(sorted(common))
+        stats = np.array([common[n] for n in names.tolist()])
+        at = np.flatnonzero(pairs.common)
+        row = np.searchsorted(names, pairs.context[at].view(np.int64))
+        off[at], followed[at] = discounts.left(stats)[row], stats[row, -1]
     total = np.where(pairs.first == len(pairs.known) - 1, texts, pairs.known[pairs.first])
     lower = model.chance(pairs.known[pairs.second])
-    left = discounts.left(stats) / np.maximum(total, 1)
+    left = off / np.maximum(total, 1)
     free = np.maximum(left, 1 / (total + 1))
     seen = (1 - free) / np.maximum(1 - left, 1e-12) * discounts.of(counts) * counts / np.maximum(total, 1)
-    backed_off = free / np.maximum(1 - stats[:, -1], 1e-12) * lower
+    backed_off = free / np.maximum(1 - followed, 1e-12) * lower
     return np.where(total == 0, lower, np.where(counts > 0, seen, backed_off))
 
 
@@ -305,8 +312,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
         return _table([{
             "bucket": b, "chunk": chunk.id, "contexts": pack(pairs.context[own[begins]]),
             "runs": pack(np.diff(np.append(begins, len(own))).astype(np.uint32)), "common": pack(pairs.common[own[begins]].astype(np.uint8)),
-            # 48 bits tell the words apart that follow one word.
-            "words": pack(pairs.word[own] >> np.uint64(16)), "known": pack(pairs.known[pairs.second[own]].astype(np.uint64)),
+            # Two words that follow one word are told apart by the bits that don't name a bucket.
+            "words": pack(pairs.word[own] & np.uint64((1 << 40) - 1)), "known": pack(pairs.known[pairs.second[own]].astype(np.uint64)),
             "counts": pack(counts[own])} for b, own, begins in pairs.slices()], _PIECE)
 
     answered = words.where("chunk is not null")
