@@ -58,25 +58,34 @@ def _raw_fields(value: Column, fields: Sequence[str]) -> Column:
 def is_single_object(value: Column) -> Column:
     """True when the text is exactly one well-formed JSON object.
 
-    Wrapping the text in brackets and parsing it as an array checks that it
-    is well formed and holds exactly one value (trailing text or a second
-    value fails); the value is an object when its first non-blank character
-    is ``{``. One parse, besides the one that reads the fields.
+    The text must parse as the only element of an array and as the value of a
+    field. Trailing text passes at most one of the two, since it can't close
+    both a bracket and a brace.
     """
+    strict = {"allowSingleQuotes": "false"}
     starts_as_object = value.rlike(r"^[ \t\r\n]*\{")
-    wrapped = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>")
-    return F.coalesce(starts_as_object & (F.size(wrapped) == F.lit(1)), F.lit(False))
+    element = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>", strict)
+    field = F.from_json(F.concat(F.lit('{"v":'), value, F.lit("}")), "v string", strict)
+    return F.coalesce(starts_as_object & (F.size(element) == F.lit(1)) & field["v"].isNotNull(), F.lit(False))
+
+
+_DECIMAL = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
+def _number(raw: Column) -> Column:
+    """The value of a decimal number's text; null for NaN, Infinity and type suffixes, which a cast accepts."""
+    return F.when(raw.rlike(_DECIMAL), raw.try_cast("double"))
 
 
 def _integral(raw: Column) -> tuple[Column, Column]:
     """(ok, value) for a number or numeric string that must be a 32-bit integer."""
-    d = raw.try_cast("double")
+    d = _number(raw)
     ok = d.isNotNull() & (d == F.floor(d)) & (d >= F.lit(INT_MIN)) & (d <= F.lit(INT_MAX))
     return ok, F.when(ok, d.cast("int"))
 
 
 def _real(raw: Column) -> tuple[Column, Column]:
-    d = raw.try_cast("double")
+    d = _number(raw)
     return d.isNotNull(), d
 
 
