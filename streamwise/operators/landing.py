@@ -4,14 +4,12 @@ The target is a parquet table partitioned by topic partition (``part``). A
 batch is merged by anti-joining it against the target rows of the same
 partitions and offset range (partition pruning plus parquet min/max pruning
 on ``record_offset``), and appending only unseen records. Replaying a batch,
-or merging batches in any order, therefore changes nothing. A marker per
-merged batch lets a restarted job skip what is done.
+or merging batches in any order, therefore changes nothing.
 """
 
 from __future__ import annotations
 
-import os
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,20 +18,13 @@ RECORD_ID = ("part", "record_offset")
 OFFSET_BLOCK = 1_000_000
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(p)
 
 
-def _touch(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(p, True).close()
-
-
 def merge_batch(spark: SparkSession, batch: DataFrame, target: str, columns: Sequence[str]) -> int:
     """Insert the records of ``batch`` that ``target`` does not hold yet.
 
@@ -48,7 +39,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, target: str, columns: Seq
         if not ranges:
             return 0
         fresh = batch
-        if _exists(spark, target):
+        if path_exists(spark, target):
             cond = None
             for r in ranges:
                 c = (F.col("part") == F.lit(r["part"])) & F.col("record_offset").between(r["lo"], r["hi"])
@@ -66,24 +57,12 @@ def merge_batch(spark: SparkSession, batch: DataFrame, target: str, columns: Seq
         batch.unpersist()
 
 
-def merge_batches(
-    spark: SparkSession,
-    batches: Iterable[tuple[str, Callable[[], DataFrame]]],
-    target: str,
-    columns: Sequence[str],
-) -> list[str]:
-    """Merge named batches in order, skipping those already marked as merged.
+def merge_stream(feed: DataFrame, target: str, checkpoint: str, columns: Sequence[str]) -> None:
+    """Merge the files of a streamed feed that are new since the last call.
 
-    The marker is written after the batch's data commits; a crash in between
-    only means the batch is merged again, which changes nothing.
+    ``checkpoint`` records the files already merged. A batch that was
+    interrupted is merged again, which changes nothing.
     """
-    done = []
-    marks = f"{target}_merged"
-    for name, make in batches:
-        mark = os.path.join(marks, name)
-        if _exists(spark, mark):
-            continue
-        merge_batch(spark, make(), target, columns)
-        _touch(spark, mark)
-        done.append(name)
-    return done
+    query = (feed.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+             .foreachBatch(lambda batch, _: merge_batch(batch.sparkSession, batch, target, columns) and None).start())
+    query.awaitTermination()

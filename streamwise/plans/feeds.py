@@ -6,20 +6,19 @@ jobs that also write their outputs (tables, quarantine, topics, text).
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamwise.functions.time import click_event_time, click_time_problem
 from streamwise.operators import retail as R
-from streamwise.operators.market import utc_day
-from streamwise.operators.landing import merge_batches
+from streamwise.operators.landing import OFFSET_BLOCK, merge_stream, path_exists
 from streamwise.session import new_work_dir
 from streamwise.sources import sinks
 from streamwise.sources import topics as T
 from streamwise.sources.tables import distinct_records, read_table, topic_records
+from streamwise.streaming.sources import stream_table
 
 TOPIC_COLUMNS = ("record_key", "record_value", "record_ts")
 
@@ -185,7 +184,6 @@ def run_multi_topic_publish(spark: SparkSession, base_dir: str, out_dir: str,
 # ---------------------------------------------------------------- ledger
 
 LEDGER_COLUMNS = ["txn_id", "smbl", "sctr", "indsty", "shrs", "shrprc", "cstmrid", "txnts"]
-_OFFSET_BITS = 40
 
 
 def ledger_rows(trades: DataFrame) -> DataFrame:
@@ -204,30 +202,51 @@ def ledger_rows(trades: DataFrame) -> DataFrame:
     )
 
 
+def _numbered(trades: DataFrame, first_id: int) -> DataFrame:
+    """``trades`` with ids without gaps from ``first_id`` on, in record order.
+
+    Blocks of offsets are numbered apart, each from the count of the records
+    before it, so no task orders more than a block.
+    """
+    blocks = trades.withColumn("block", F.floor(F.col("record_offset") / F.lit(OFFSET_BLOCK)))
+    before = Window.orderBy("part", "block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.groupBy("part", "block").agg(F.count("*").alias("n")).select(
+        "part", "block", (F.coalesce(F.sum("n").over(before), F.lit(0)) + first_id).alias("start"))
+    place = F.row_number().over(Window.partitionBy("part", "block").orderBy("record_offset")) - 1
+    return blocks.withColumn("place", place).join(starts, ["part", "block"]).withColumn(
+        "txn_id", (F.col("start") + F.col("place")).cast("long"))
+
+
+def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
+    """A file ledger with all appended batches."""
+    return spark.read.option("recursiveFileLookup", "true").parquet(ledger_path)
+
+
+def _appended_rows(spark: SparkSession, base_dir: str, ledger: DataFrame) -> DataFrame:
+    cols = ["symbol", "sector", "industry", "shares", "share_price", "customer_id", "transaction_timestamp"]
+    trades = distinct_records(read_table(spark, base_dir, "stock_trades"), cols)
+    top = int(ledger.agg(F.max("txn_id")).first()[0] or 0)
+    return ledger_rows(_numbered(trades, top + 1)).select(*LEDGER_COLUMNS)
+
+
 def trade_ledger_append(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ledger rows appended for every incoming trade record.
 
     A database assigns ids on insert (see ``append_to_ledger_jdbc``); on a
-    file ledger the id is derived from the record id above the current
-    maximum: ``max + 1 + (part << 40 | record_offset)``. It is unique, never
-    reuses an id, and is the same if a task is retried.
+    file ledger they continue from its greatest id.
     """
-    cols = ["symbol", "sector", "industry", "shares", "share_price", "customer_id", "transaction_timestamp"]
-    trades = distinct_records(read_table(spark, base_dir, "stock_trades"), cols)
-    top = read_table(spark, base_dir, "trade_ledger").agg(F.max("txn_id")).first()[0]
-    top = int(top or 0)
-    local = (F.col("part").cast("long") * F.lit(1 << _OFFSET_BITS)) + F.col("record_offset")
-    fits = (F.col("part") >= 0) & (F.col("part") < F.lit(1 << 22)) & (F.col("record_offset") >= 0) & (
-        F.col("record_offset") < F.lit(1 << _OFFSET_BITS)
-    )
-    txn_id = F.when(fits, F.lit(top + 1) + local).otherwise(F.raise_error(F.lit("record id out of range for ledger ids")))
-    return ledger_rows(trades.withColumn("txn_id", txn_id.cast("long"))).select(*LEDGER_COLUMNS)
+    return _appended_rows(spark, base_dir, read_table(spark, base_dir, "trade_ledger"))
 
 
-def run_trade_ledger_append(spark: SparkSession, base_dir: str, ledger_path: str) -> None:
-    """Append the incoming trades to a parquet ledger folder; existing files
-    are never rewritten (append mode, one commit for the write)."""
-    trade_ledger_append(spark, base_dir).write.mode("append").parquet(ledger_path)
+def run_trade_ledger_append(spark: SparkSession, base_dir: str, ledger_path: str, batch: str) -> None:
+    """Append the incoming trades to a file ledger as the batch of that name.
+
+    Ids continue from the greatest one in the ledger. A batch that the ledger
+    holds already is left as it is; one writer appends at a time.
+    """
+    folder = f"{ledger_path}/appended-{batch}"
+    if not path_exists(spark, f"{folder}/_SUCCESS"):
+        _appended_rows(spark, base_dir, read_ledger(spark, ledger_path)).write.mode("overwrite").parquet(folder)
 
 
 def append_to_ledger_jdbc(trades: DataFrame, url: str, table: str = "TRANSACTIONS", batch_size: int = 1000,
@@ -264,25 +283,20 @@ LANDING_COLUMNS = [
 ]
 
 
+FILES_PER_MERGE = 1_000
+
+
 def purchase_landing_merge(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
-    """Merge the landed purchase feed, one batch per UTC day of ``record_ts``,
-    into a table keyed by ``(part, record_offset)`` and return that table.
+    """Merge the landed purchase feed into a table keyed by ``(part,
+    record_offset)`` and return that table.
 
-    ``target`` defaults to a fresh folder below the checkpoint root.
+    A later call with the same ``target`` merges the files that landed since;
+    its progress is kept beside it. ``target`` defaults to a fresh folder below
+    the checkpoint root.
     """
     target = target or new_work_dir(spark, "purchase_landing")
-    feed = read_table(spark, base_dir, "store_purchases")
-    day = utc_day("record_ts")
-    days = [r[0] for r in feed.select(day.alias("d")).distinct().orderBy("d").collect()]
-
-    def batch(d):
-        # A half-open broker-time range, which parquet min/max statistics can
-        # prune, rather than a function of the column, which they cannot.
-        start = dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc)
-        end = start + dt.timedelta(days=1)
-        return lambda: feed.where((F.col("record_ts") >= F.lit(start)) & (F.col("record_ts") < F.lit(end)))
-
-    merge_batches(spark, [(str(d), batch(d)) for d in days], target, LANDING_COLUMNS)
+    feed = stream_table(spark, base_dir, "store_purchases", max_files_per_trigger=FILES_PER_MERGE)
+    merge_stream(feed, target, f"{target}_progress", LANDING_COLUMNS)
     return spark.read.parquet(target).select(*LANDING_COLUMNS)
 
 

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from streamwise.operators.landing import merge_batch, merge_batches
+from streamwise.operators.landing import merge_batch
 from streamwise.plans import feeds, retail
 from streamwise.sources.tables import read_table
 from tests.compare import diff, rows_of_spark
@@ -25,15 +25,17 @@ def test_landing_merge_is_idempotent(spark, scratch, odd_dir):
     assert len(first) == feed.select("part", "record_offset").distinct().count()
 
 
-def test_landing_merge_resumes_after_the_last_marked_batch(spark, scratch, odd_dir):
+def test_landing_merge_completes_a_day_that_landed_in_halves(spark, scratch, odd_dir):
     feed = read_table(spark, odd_dir, "store_purchases")
-    target = os.path.join(scratch, "purchases")
-    days = [r[0] for r in feed.select(F.to_date("record_ts")).distinct().orderBy(1).collect()]
-    batches = [(str(d), (lambda d=d: feed.where(F.to_date("record_ts") == F.lit(d)))) for d in days]
-    assert merge_batches(spark, batches[:3], target, feeds.LANDING_COLUMNS) == [str(d) for d in days[:3]]
-    assert merge_batches(spark, batches, target, feeds.LANDING_COLUMNS) == [str(d) for d in days[3:]]
-    got = spark.read.parquet(target)
-    assert got.count() == feed.select("part", "record_offset").distinct().count()
+    landed, target = f"{scratch}/store_purchases.parquet", f"{scratch}/merged"
+    halves = feed.randomSplit([0.5, 0.5], seed=7)
+    halves[0].coalesce(1).write.mode("append").parquet(landed)
+    feeds.purchase_landing_merge(spark, scratch, target)
+    halves[1].coalesce(1).write.mode("append").parquet(landed)
+    got = feeds.purchase_landing_merge(spark, scratch, target)
+    want = feed.select("part", "record_offset").distinct().count()
+    assert got.count() == want
+    assert feeds.purchase_landing_merge(spark, scratch, target).count() == want
 
 
 def test_ledger_ids_are_new_and_unique(spark, odd_dir):
@@ -112,16 +114,32 @@ def test_topic_jobs_write_their_outputs(spark, scratch, odd_dir):
     assert spark.read.parquet(out).count() == feeds.purchase_json_export(spark, odd_dir).count()
 
 
-def test_file_ledger_append_keeps_existing_rows(spark, scratch, odd_dir):
+def test_file_ledger_takes_each_batch_once(spark, scratch, odd_dir):
     ledger = os.path.join(scratch, "ledger")
     read_table(spark, odd_dir, "trade_ledger").write.parquet(ledger)
     before = rows_of_spark(spark.read.parquet(ledger))
-    feeds.run_trade_ledger_append(spark, odd_dir, ledger)
-    after = spark.read.parquet(ledger)
+    new = feeds.trade_ledger_append(spark, odd_dir).count()
+    for batch in ("first", "second", "second"):
+        feeds.run_trade_ledger_append(spark, odd_dir, ledger, batch)
+    after = feeds.read_ledger(spark, ledger)
+    top = max(r[0] for r in before)
+    assert after.count() == len(before) + 2 * new
     assert after.select("txn_id").distinct().count() == after.count()
-    old = spark.createDataFrame(spark.read.parquet(ledger).where(F.col("txn_id") <= max(r[0] for r in before)).collect(),
-                                after.schema)
-    assert not diff(rows_of_spark(old), before)
+    assert after.agg(F.max("txn_id")).first()[0] == top + 2 * new
+    assert not diff(rows_of_spark(after.where(F.col("txn_id") <= top)), before)
+
+
+def test_json_decoding_is_strict(spark):
+    from streamwise.sources.topics import decode_purchases
+
+    bad = ['{"quantity":1}]', '{"quantity":1}] x', "{'quantity':1}", '{"price":"NaN"}', '{"price":"Infinity"}',
+           '{"price":"1d"}', '{"price":"1.5f"}', '{"quantity":"7d"}', '{"quantity":1},{"quantity":2}', "[1]", '{"quantity":1']
+    good = ['{"quantity":1}', ' {"price":"2.5e1"} ', "{}", '{"quantity":"-3"}']
+    rows = [(0, i, None, v, None) for i, v in enumerate(bad + good)]
+    records = spark.createDataFrame(rows, "part int, record_offset long, record_key string, record_value string, record_ts timestamp")
+    accepted, rejected = decode_purchases(records)
+    assert sorted(r.record_offset for r in rejected.collect()) == list(range(len(bad)))
+    assert accepted.count() == len(good)
 
 
 def test_rejects_are_exactly_the_records_not_decoded(spark, odd_dir):
