@@ -7,6 +7,7 @@ jobs that also write their outputs (tables, quarantine, topics, text).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from streamwise.operators.landing import OFFSET_BLOCK, merge_stream, path_exists
 from streamwise.session import new_work_dir
 from streamwise.sources import sinks
 from streamwise.sources import topics as T
-from streamwise.sources.tables import distinct_records, read_table, topic_records
+from streamwise.sources.tables import RECORD_ID, distinct_records, read_table, topic_records
 from streamwise.streaming.sources import stream_table
 
 TOPIC_COLUMNS = ("record_key", "record_value", "record_ts")
@@ -283,6 +284,47 @@ LANDING_COLUMNS = [
 ]
 
 
+AUDITED_FEEDS = ("store_purchases", "stock_trades", "ticker_ticks", "click_events", "financial_news", "customer_names", "beer_orders")
+
+
+def _delivered(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per delivered offset of every feed, with how often it came."""
+    feeds = [read_table(spark, base_dir, f).select(F.lit(f).alias("feed"), *RECORD_ID, "record_ts") for f in AUDITED_FEEDS]
+    topics = read_table(spark, base_dir, "topic_log").select(F.concat(F.lit("topic_log/"), "topic").alias("feed"), *RECORD_ID, "record_ts")
+    rows = reduce(DataFrame.unionByName, [*feeds, topics])
+    return rows.groupBy("feed", *RECORD_ID).agg(F.count("*").alias("rows"), F.max("record_ts").alias("record_ts"))
+
+
+def feed_delivery_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feed and partition, how many records came, came again or are missing between the first and the last."""
+    first, last = F.min("record_offset"), F.max("record_offset")
+    return _delivered(spark, base_dir).groupBy("feed", "part").agg(
+        first.alias("first_offset"), last.alias("last_offset"), F.count("*").alias("records"),
+        (F.sum("rows") - F.count("*")).alias("copies"), (last - first + 1 - F.count("*")).alias("missing"),
+        F.max("record_ts").alias("last_ts"))
+
+
+def missing_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every unbroken run of missing offsets: feed, part, first_missing, last_missing.
+
+    Gaps are sought within blocks of offsets and then between the blocks, so no
+    task orders a whole partition of a topic.
+    """
+    rows = _delivered(spark, base_dir).withColumn("block", F.floor(F.col("record_offset") / F.lit(OFFSET_BLOCK)))
+    within = Window.partitionBy("feed", "part", "block").orderBy("record_offset")
+    between = Window.partitionBy("feed", "part").orderBy("block")
+    inner = rows.select("feed", "part", F.col("record_offset").alias("last"), F.lead("record_offset").over(within).alias("next"))
+    edges = rows.groupBy("feed", "part", "block").agg(F.min("record_offset").alias("first"), F.max("record_offset").alias("last"))
+    outer = edges.select("feed", "part", "last", F.lead("first").over(between).alias("next"))
+    return inner.unionByName(outer).where("next > last + 1").selectExpr("feed", "part", "last + 1 as first_missing", "next - 1 as last_missing")
+
+
+def run_feed_delivery_audit(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    """Write the audit and the runs of missing offsets."""
+    feed_delivery_audit(spark, base_dir).write.mode("overwrite").parquet(f"{out_dir}/audit")
+    missing_runs(spark, base_dir).write.mode("overwrite").parquet(f"{out_dir}/missing")
+
+
 FILES_PER_MERGE = 1_000
 
 

@@ -192,6 +192,24 @@ def latest_ticker_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.latest_by_key(ticks, "symbol", ["price", "record_ts"])
 
 
+def portfolio_valuation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shares held, money paid and received, and worth at the latest tick, per customer and symbol.
+
+    A symbol without ticks has no price, value or profit.
+    """
+    rows = trades(spark, base_dir, ["customer_id", "symbol", "shares", "share_price", "purchase"], where=_has("customer_id") & _has("symbol"))
+    shares, money = F.col("shares").cast("long"), F.col("share_price") * F.col("shares")
+    held = rows.groupBy("customer_id", "symbol").agg(
+        F.sum(F.when(F.col("purchase"), shares).otherwise(-shares)).alias("shares_held"),
+        F.sum(F.when(F.col("purchase"), money).otherwise(0.0)).alias("paid"),
+        F.sum(F.when(F.col("purchase"), 0.0).otherwise(money)).alias("received"))
+    prices = latest_ticker_prices(spark, base_dir).select("symbol", F.col("price").alias("last_price"))
+    value = F.col("shares_held") * F.col("last_price")
+    return held.join(prices, "symbol", "left").select(
+        "customer_id", "symbol", "shares_held", "paid", "received", "last_price",
+        value.alias("market_value"), (value + F.col("received") - F.col("paid")).alias("profit"))
+
+
 def customer_names_current(spark: SparkSession, base_dir: str) -> DataFrame:
     """The customer-name changelog as a table of each id's latest name."""
     names = read_table(spark, base_dir, "customer_names")

@@ -185,3 +185,13 @@ def test_explicit_schemas_match_the_landed_tables(spark, odd_dir):
     for name in LANDED_TABLES:
         actual = read_table(spark, odd_dir, name).schema
         assert [(f.name, f.dataType) for f in landed_schema(name)] == [(f.name, f.dataType) for f in actual], name
+
+
+def test_missing_runs_add_up_to_the_audit(spark, scratch, odd_dir):
+    feeds.run_feed_delivery_audit(spark, odd_dir, scratch)
+    audit = {(r.feed, r.part): r.missing for r in spark.read.parquet(f"{scratch}/audit").collect() if r.missing}
+    runs = {}
+    for r in spark.read.parquet(f"{scratch}/missing").collect():
+        assert r.first_missing <= r.last_missing
+        runs[r.feed, r.part] = runs.get((r.feed, r.part), 0) + r.last_missing - r.first_missing + 1
+    assert runs == audit
