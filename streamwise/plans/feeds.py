@@ -210,9 +210,17 @@ def _numbered(trades: DataFrame, first_id: int) -> DataFrame:
     before it, so no task orders more than a block.
     """
     blocks = trades.withColumn("block", F.floor(F.col("record_offset") / F.lit(OFFSET_BLOCK)))
-    before = Window.orderBy("part", "block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = blocks.groupBy("part", "block").agg(F.count("*").alias("n")).select(
-        "part", "block", (F.coalesce(F.sum("n").over(before), F.lit(0)) + first_id).alias("start"))
+    counts = blocks.groupBy("part", "block").agg(F.count("*").alias("n"))
+    # One row per topic partition.
+    first = {}
+    for part, size in sorted(map(tuple, counts.groupBy("part").agg(F.sum("n")).collect())):
+        first[part] = first_id
+        first_id += size
+    if not first:
+        return blocks.withColumn("txn_id", F.lit(None).cast("long"))
+    part_start = F.create_map(*[F.lit(x) for pair in first.items() for x in pair])[F.col("part")]
+    before = Window.partitionBy("part").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("part", "block", (F.coalesce(F.sum("n").over(before), F.lit(0)) + part_start).alias("start"))
     place = F.row_number().over(Window.partitionBy("part", "block").orderBy("record_offset")) - 1
     return blocks.withColumn("place", place).join(starts, ["part", "block"]).withColumn(
         "txn_id", (F.col("start") + F.col("place")).cast("long"))
