@@ -22,6 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Version numbers that each start with a fresh checkpoint has to itself.
+BATCHES_PER_START = 1_000_000_000
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -69,6 +73,10 @@ class VersionedTable:
     ``merge(prev, changes)`` builds the new state; ``prev`` is None for the
     first version. Versions this object wrote earlier in the same run are
     removed once two newer ones exist.
+
+    A stream with a fresh checkpoint counts its batches from 0 again. Its
+    versions continue after those of the stream before it, so ``merge`` must
+    give the same state when a batch is merged twice.
     """
 
     def __init__(self, path: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame], keep: int = 2):
@@ -76,14 +84,22 @@ class VersionedTable:
         self.merge = merge
         self.keep = keep
         self._written: list[str] = []
+        self._restarts: int | None = None
 
     def _versions(self, spark: SparkSession) -> list[str]:
         return list_children(spark, self.path, "v=")
 
+    def _version(self, spark: SparkSession, batch_id: int) -> str:
+        if self._restarts is None:
+            held = self._versions(spark)
+            last = int(held[-1].removeprefix("v=")) // BATCHES_PER_START if held else -1
+            self._restarts = last + 1 if batch_id == 0 else max(last, 0)
+        return f"v={self._restarts * BATCHES_PER_START + batch_id:012d}"
+
     def write(self, changes: DataFrame, batch_id: int) -> str:
         """Write the state after ``batch_id`` and return its folder."""
         spark = changes.sparkSession
-        mine = f"v={batch_id:012d}"
+        mine = self._version(spark, batch_id)
         earlier = [v for v in self._versions(spark) if v < mine]
         prev = spark.read.parquet(f"{self.path}/{earlier[-1]}") if earlier else None
         state = self.merge(prev, changes)
