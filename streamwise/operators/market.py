@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamwise.functions.time import trade_event_time
-from streamwise.operators.ordered import CHUNK_COLUMN, DEFAULT_CHUNK_ROWS, ordered_scan
+from streamwise.operators.ordered import CHUNK_COLUMN, ordered_scan
 from streamwise.sources.tables import ARRIVAL_ORDER, arrival
 
 TOP_K = 5
@@ -196,7 +196,7 @@ def windowed_counts(trades: DataFrame, window: str = "1 hour", keys: Sequence[st
 # ----------------------------------------------------------------- sessions
 
 
-def session_totals(trades: DataFrame, gap_seconds: int = 30 * 60, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def session_totals(trades: DataFrame, gap_seconds: int = 30 * 60, chunks: int | None = None) -> DataFrame:
     """Per non-null customer, trades sorted by event time (trade time, else
     broker time) form sessions: a trade joins the current session when it is
     at most ``gap_seconds`` after the previous trade. One row per session:
@@ -220,7 +220,7 @@ def session_totals(trades: DataFrame, gap_seconds: int = 30 * 60, chunk_rows: in
         position=None,
         frames=lambda w: {"prev_time": F.lag("event_time").over(w)},
         lookback=1,
-        chunk_rows=chunk_rows,
+        chunks=chunks,
         keep_chunk=True,
     )
     is_start = F.col("prev_time").isNull() | (
@@ -266,7 +266,7 @@ def session_totals(trades: DataFrame, gap_seconds: int = 30 * 60, chunk_rows: in
 # -------------------------------------------------------- stock performance
 
 
-def stock_performance(trades: DataFrame, lookback: int = LOOKBACK, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def stock_performance(trades: DataFrame, lookback: int = LOOKBACK, chunks: int | None = None) -> DataFrame:
     """Per trade with a non-null symbol, numbered ``n`` within the symbol in
     arrival order:
 
@@ -296,7 +296,7 @@ def stock_performance(trades: DataFrame, lookback: int = LOOKBACK, chunk_rows: i
         }
 
     scanned = ordered_scan(
-        rows, ["symbol"], list(ARRIVAL_ORDER), position="n", frames=frames, lookback=k, chunk_rows=chunk_rows
+        rows, ["symbol"], list(ARRIVAL_ORDER), position="n", frames=frames, lookback=k, chunks=chunks
     )
     n = F.col("n")
 

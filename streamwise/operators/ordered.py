@@ -1,4 +1,4 @@
-"""Per-key scans in arrival order that stay balanced when one key is huge.
+"""Per-key scans in order that stay balanced when one key is huge.
 
 Running totals, row numbers, look-back averages and gaps between events are
 per-key folds over an order. The direct Spark form,
@@ -9,24 +9,21 @@ a hot symbol), so that task would hold a tenth of the table.
 ``ordered_scan`` keeps the declarative window but partitions it by
 ``(key, chunk)``:
 
-1. A small aggregate finds the *hot* keys (more than ``chunk_rows`` rows) and
-   their time span. Each hot key's span is cut into time chunks expected to
-   hold about ``chunk_rows`` rows; other keys are one chunk. The hot-key table
-   has at most ``rows / chunk_rows`` entries, so it is broadcast. When no key
-   is hot, every key fits one task and the plain per-key window is used.
-2. Per hot chunk, a row count (and the sum of each running column) gives,
-   through a window over the small chunk table, the offsets a chunk starts
-   from: the position of its first row and the totals before it.
-3. For look-back frames, the last ``lookback`` rows before each hot chunk are
-   copied into it as *halo* rows (a bounded top-k per chunk), so frames that
-   reach back across a chunk edge see the rows they need.
+1. The rows are range-partitioned by key and order, and each partition is a
+   chunk. Spark samples the rows to place the borders, so chunks are near
+   equal in rows whatever the keys and times are; a large key simply covers
+   several chunks. The result is written once, because several steps read it.
+2. Keys that lie in more than one chunk are *split*; there is at most one for
+   each border between chunks. For each of their chunks, a row count (and the
+   sum of each running column) gives the position and the totals it starts from.
+3. For look-back frames, the last ``lookback`` rows before each chunk of a
+   split key are copied into it as *halo* rows (a bounded top-k per chunk), so
+   frames that reach back across a border see the rows they need.
 4. One window over ``(key, chunk)`` computes local positions, local running
-   sums and the caller's frames; adding the chunk offsets gives the global
+   sums and the caller's frames; adding the chunk's start gives the global
    values. Halo rows are then dropped.
 
-The input is materialized once (several branches read it). The big data then
-moves through a single exchange hashed on ``(key, chunk)``; the rest are
-aggregates and broadcasts whose size is bounded by the chunk count.
+All tables that are broadcast have at most two rows per chunk.
 """
 
 from __future__ import annotations
@@ -39,30 +36,22 @@ from pyspark.sql import functions as F
 
 from streamwise.session import materialize
 
-DEFAULT_CHUNK_ROWS = 1_000_000
+CHUNK_COLUMN = "__sw_chunk"
 
-_CHUNK = "__sw_chunk"
+_CHUNK = CHUNK_COLUMN
 _HALO = "__sw_halo"
-_T = "__sw_t"
-_T0 = "__sw_t0"
-_WIDTH = "__sw_width"
+_SPLIT = "__sw_split"
 _START = "__sw_start"
 _CNT = "__sw_cnt"
 _LOCAL_N = "__sw_local_n"
-_HOT = "__sw_hot"
-
-
-def _join_on_key(left: DataFrame, right: DataFrame, cols: Sequence[str], tag: str, extra: Sequence[str] = ()) -> DataFrame:
-    """Left join ``right`` (a small table) on null-safe equal ``cols`` and equal
-    ``extra`` columns, keeping one copy of the join columns."""
-    on = [*cols, *extra]
-    renamed = right.select(*[F.col(c).alias(f"__sw_{tag}{i}") for i, c in enumerate(on)],
-                           *[c for c in right.columns if c not in on])
-    cond = reduce(
-        lambda a, b: a & b,
-        [F.col(c).eqNullSafe(F.col(f"__sw_{tag}{i}")) for i, c in enumerate(on)],
-    )
-    return left.join(F.broadcast(renamed), cond, "left").drop(*[f"__sw_{tag}{i}" for i in range(len(on))])
+
+
+def _join_on_key(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``right`` (a row or two per chunk) on null-safe equal ``cols``,
+    keeping one copy of them."""
+    renamed = right.withColumnsRenamed({c: f"__sw_on{i}" for i, c in enumerate(cols)})
+    cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"__sw_on{i}")) for i, c in enumerate(cols)])
+    return left.join(F.broadcast(renamed), cond, how).drop(*[f"__sw_on{i}" for i in range(len(cols))])
 
 
 def ordered_scan(
@@ -74,7 +63,7 @@ def ordered_scan(
     running: Mapping[str, Column] | None = None,
     frames: Callable[[WindowSpec], Mapping[str, Column]] | None = None,
     lookback: int = 0,
-    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    chunks: int | None = None,
     keep_chunk: bool = False,
 ) -> DataFrame:
     """Add per-key positions, running sums and look-back frames to ``df``.
@@ -82,9 +71,7 @@ def ordered_scan(
     Args:
         df: input rows; ``order`` must be unique within ``key``.
         key: grouping columns (null is a key value of its own).
-        order: sort columns within a key, ascending with nulls first; the
-            first must be a timestamp (hot keys are cut into chunks by it,
-            which keeps each chunk a contiguous run of the order).
+        order: sort columns within a key, ascending with nulls first.
         position: name of the 1-based position column, or None.
         running: output name -> numeric expression; adds the inclusive
             running sum of each expression within the key.
@@ -92,96 +79,60 @@ def ordered_scan(
             by ``order``), returns output name -> window expression. Frames
             may reach back at most ``lookback`` rows.
         lookback: how many earlier rows ``frames`` needs.
-        chunk_rows: target rows per chunk of a hot key.
-        keep_chunk: keep the chunk column and the hot-key flag (the output
-            stays partitioned by ``key`` plus the chunk, which a follow-up
-            window can reuse without another exchange).
+        chunks: number of chunks; by default ``spark.sql.shuffle.partitions``,
+            fewer where adaptive execution joins small ones.
+        keep_chunk: keep the chunk column, which grows with the order within a
+            key (the output stays partitioned by ``key`` plus the chunk, which
+            a follow-up window can reuse without another exchange).
     """
     key = list(key)
     order = list(order)
     running = dict(running or {})
-    time_col = order[0]
-
-    # Several branches below read the input; compute it once.
-    base = materialize(df.withColumn(_T, F.unix_micros(F.col(time_col))))
-
-    # 1. Hot keys and their chunk width: at most rows / chunk_rows of them.
-    hot = materialize(
-        base.groupBy(*key)
-        .agg(F.count(F.lit(1)).alias(_CNT), F.min(_T).alias(_T0), F.max(_T).alias("__sw_t1"))
-        .where(F.col(_CNT) > F.lit(chunk_rows))
+    sums = range(len(running))
+
+    # 1. Chunks: contiguous runs of the rows in key and order.
+    ranged = df.repartitionByRange(*([chunks] if chunks else []), *key, *order)
+    rows = materialize(ranged.withColumn(_CHUNK, F.spark_partition_id()))
+
+    # 2. Split keys, and the position and totals that each of their chunks starts from.
+    split = materialize(
+        rows.groupBy(*key)
+        .agg(F.min(_CHUNK).alias("__sw_first"), F.max(_CHUNK).alias("__sw_last"))
+        .where("__sw_first < __sw_last")
+        .select(*key, F.lit(True).alias(_SPLIT))
+    )
+    of_split = _join_on_key(rows, split, key, "inner").drop(_SPLIT)
+    by_chunk = Window.partitionBy(*key).orderBy(_CHUNK)
+    before = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    counted = (
+        of_split.groupBy(*key, _CHUNK)
+        .agg(F.count(F.lit(1)).alias(_CNT), *[F.sum(expr).alias(f"__sw_csum_{i}") for i, expr in enumerate(running.values())])
         .select(
-            *key,
-            _T0,
-            F.greatest(
-                F.lit(1),
-                F.ceil((F.col("__sw_t1") - F.col(_T0) + F.lit(1)) * F.lit(float(chunk_rows)) / F.col(_CNT)),
-            ).cast("long").alias(_WIDTH),
+            *key, _CHUNK, _CNT,
+            (F.coalesce(F.sum(_CNT).over(before), F.lit(0)) + F.lit(1)).alias(_START),
+            *[F.coalesce(F.sum(f"__sw_csum_{i}").over(before), F.lit(0)).alias(f"__sw_off_{i}") for i in sums],
         )
     )
-    split = not hot.isEmpty()
-    if split:
-        joined = _join_on_key(base, hot, key, "h")
-        rows = joined.withColumn(_HOT, F.col(_WIDTH).isNotNull()).withColumn(
-            _CHUNK,
-            F.when(F.col(_WIDTH).isNull(), F.lit(0)).otherwise(
-                F.coalesce(F.floor((F.col(_T) - F.col(_T0)) / F.col(_WIDTH)), F.lit(-1))
-            ).cast("long"),
-        ).drop(_T0, _T, _WIDTH)
-    else:
-        # No key needs splitting: every key fits one task, one chunk each.
-        rows = base.drop(_T).withColumn(_HOT, F.lit(False)).withColumn(_CHUNK, F.lit(0).cast("long"))
+    if lookback > 0:
+        # Later chunks that start within `lookback` rows after this one ends
+        # (usually one).
+        following = F.collect_list(F.struct(F.col(_CHUNK).alias("c"), F.col(_START).alias("s"))).over(
+            by_chunk.rowsBetween(1, lookback))
+        reach = F.col(_START) + F.col(_CNT) - F.lit(1) + F.lit(lookback)
+        counted = counted.withColumn("__sw_next", F.filter(following, lambda x: x["s"] <= reach))
+    starts = materialize(counted)
+
+    # 3. Halo rows: the last `lookback` rows before each chunk of a split key.
     rows = rows.withColumn(_HALO, F.lit(False))
-    run_names = list(running)
-
-    if split:
-        # 2. Hot chunks: first position, running totals before them, and the
-        #    chunks that start within `lookback` rows after each one ends.
-        by_chunk = Window.partitionBy(*key).orderBy(_CHUNK)
-        before = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
-        counted = (
-            rows.where(F.col(_HOT))
-            .groupBy(*key, _CHUNK)
-            .agg(F.count(F.lit(1)).alias(_CNT),
-                 *[F.sum(expr).alias(f"__sw_csum_{i}") for i, expr in enumerate(running.values())])
-            .select(
-                *key,
-                _CHUNK,
-                _CNT,
-                (F.coalesce(F.sum(_CNT).over(before), F.lit(0)) + F.lit(1)).alias(_START),
-                *[F.coalesce(F.sum(f"__sw_csum_{i}").over(before), F.lit(0)).alias(f"__sw_off_{i}")
-                  for i in range(len(run_names))],
-            )
-        )
-        if lookback > 0:
-            # Later chunks starting within `lookback` rows after this one ends
-            # (usually none or one), so the broadcast stays small.
-            following = F.collect_list(F.struct(F.col(_CHUNK).alias("c"), F.col(_START).alias("s"))).over(
-                by_chunk.rowsBetween(1, lookback))
-            reach = F.col(_START) + F.col(_CNT) - F.lit(1) + F.lit(lookback)
-            counted = counted.withColumn("__sw_next", F.filter(following, lambda x: x["s"] <= reach))
-        chunks = materialize(counted)
-
-        # 3. Halo rows: the last `lookback` rows before each hot chunk.
-        if lookback > 0:
-            tail_w = Window.partitionBy(*key, _CHUNK).orderBy(*[F.col(c).desc_nulls_last() for c in order])
-            tails = (
-                rows.where(F.col(_HOT))
-                .withColumn("__sw_r", F.row_number().over(tail_w))
-                .where(F.col("__sw_r") <= F.lit(lookback))
-            )
-            tj = _join_on_key(tails, chunks.select(*key, _CHUNK, _START, _CNT, "__sw_next"), key, "n", [_CHUNK])
-            n_expr = F.col(_START) + F.col(_CNT) - F.col("__sw_r")
-            halo = (
-                tj.withColumn(
-                    "__sw_target",
-                    F.explode(F.filter(F.col("__sw_next"), lambda x: x["s"] <= n_expr + F.lit(lookback))),
-                )
-                .withColumn(_CHUNK, F.col("__sw_target.c"))
-                .withColumn(_HALO, F.lit(True))
-                .drop("__sw_target", "__sw_r", "__sw_next", _START, _CNT)
-            )
-            rows = rows.unionByName(halo)
+    if lookback > 0:
+        latest = Window.partitionBy(*key, _CHUNK).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+        tails = of_split.withColumn("__sw_r", F.row_number().over(latest)).where(F.col("__sw_r") <= F.lit(lookback))
+        placed = _join_on_key(tails, starts.select(*key, _CHUNK, _START, _CNT, "__sw_next"), [*key, _CHUNK])
+        n_expr = F.col(_START) + F.col(_CNT) - F.col("__sw_r")
+        reached = F.filter(F.col("__sw_next"), lambda x: x["s"] <= n_expr + F.lit(lookback))
+        halo = placed.withColumn("__sw_target", F.explode(reached)).withColumns(
+            {_CHUNK: F.col("__sw_target.c"), _HALO: F.lit(True)})
+        rows = rows.unionByName(halo.select(*rows.columns))
 
     # 4. One window over (key, chunk).
     w = Window.partitionBy(*key, _CHUNK).orderBy(*order)
@@ -193,25 +144,11 @@ def ordered_scan(
     if frames is not None:
         cols.update(frames(w))
     out = rows.withColumns(cols).where(own)
-
-    if split:
-        offsets = chunks.select(*key, _CHUNK, _START, *[f"__sw_off_{i}" for i in range(len(run_names))])
-        out = _join_on_key(out, offsets, key, "o", [_CHUNK])
-    else:
-        out = out.withColumns({_START: F.lit(1).cast("long"),
-                               **{f"__sw_off_{i}": F.lit(0).cast("long") for i in range(len(run_names))}})
+    out = _join_on_key(out, starts.select(*key, _CHUNK, _START, *[f"__sw_off_{i}" for i in sums]), [*key, _CHUNK])
     final = {}
     if position:
         final[position] = (F.coalesce(F.col(_START), F.lit(1)) - F.lit(1) + F.col(_LOCAL_N)).cast("long")
-    for i, name in enumerate(run_names):
+    for i, name in enumerate(running):
         final[name] = F.coalesce(F.col(f"__sw_off_{i}"), F.lit(0)) + F.coalesce(F.col(f"__sw_loc_{i}"), F.lit(0))
-    out = out.withColumns(final)
-    drop = [_HALO, _START, _LOCAL_N]
-    drop += [f"__sw_off_{i}" for i in range(len(run_names))] + [f"__sw_loc_{i}" for i in range(len(run_names))]
-    if not keep_chunk:
-        drop += [_CHUNK, _HOT]
-    return out.drop(*drop)
-
-
-CHUNK_COLUMN = _CHUNK
-HOT_COLUMN = _HOT
+    added = [_HALO, _START, _LOCAL_N, *[f"__sw_{part}_{i}" for part in ("off", "loc") for i in sums]]
+    return out.withColumns(final).drop(*added, *([] if keep_chunk else [_CHUNK]))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from streamwise.functions.cards import mask_card
 from streamwise.operators.joins import interval_join
-from streamwise.operators.ordered import DEFAULT_CHUNK_ROWS, ordered_scan
+from streamwise.operators.ordered import ordered_scan
 from streamwise.session import materialize
 from streamwise.sources.tables import ARRIVAL_ORDER
 
@@ -88,7 +88,7 @@ def rewards(purchases: DataFrame) -> DataFrame:
 def running_rewards(
     purchases: DataFrame,
     key: Column | None = None,
-    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    chunks: int | None = None,
 ) -> DataFrame:
     """Reward rows with each key's running point total in arrival order.
 
@@ -111,7 +111,7 @@ def running_rewards(
         list(ARRIVAL_ORDER),
         position=None,
         running={"total_reward_points": F.col("current_reward_points")},
-        chunk_rows=chunk_rows,
+        chunks=chunks,
     )
     return scanned.select(
         "part",

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from streamwise.functions.time import trade_event_time
 from streamwise.operators import market as M
 from streamwise.operators.joins import lookup_join
-from streamwise.operators.ordered import DEFAULT_CHUNK_ROWS
 from streamwise.plans.feeds import click_event_normalize
 from streamwise.sources.tables import ARRIVAL_ORDER, distinct_records, read_table
 
@@ -121,11 +120,11 @@ def merge_customer_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def customer_session_totals(
-    spark: SparkSession, base_dir: str, gap_seconds: int = 30 * 60, chunk_rows: int = DEFAULT_CHUNK_ROWS
+    spark: SparkSession, base_dir: str, gap_seconds: int = 30 * 60, chunks: int | None = None
 ) -> DataFrame:
     """Each customer's trades split into sessions by idle gaps, with totals per session."""
     cols = ["customer_id", "shares", "share_price", "transaction_timestamp"]
-    return M.session_totals(trades(spark, base_dir, cols, where=_has("customer_id")), gap_seconds, chunk_rows)
+    return M.session_totals(trades(spark, base_dir, cols, where=_has("customer_id")), gap_seconds, chunks)
 
 
 def transaction_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -153,14 +152,14 @@ def distinct_industries(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------- performance
 
 
-def stock_performance(spark: SparkSession, base_dir: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def stock_performance(spark: SparkSession, base_dir: str, chunks: int | None = None) -> DataFrame:
     """Per trade: current values, 20-trade averages, differentials and look-back series."""
-    return M.stock_performance(trades(spark, base_dir, ["symbol", "share_price", "shares"], where=_has("symbol")), chunk_rows=chunk_rows)
+    return M.stock_performance(trades(spark, base_dir, ["symbol", "share_price", "shares"], where=_has("symbol")), chunks=chunks)
 
 
-def moving_averages(spark: SparkSession, base_dir: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def moving_averages(spark: SparkSession, base_dir: str, chunks: int | None = None) -> DataFrame:
     """Per trade: mean price and volume of the symbol's last 20 trades including it."""
-    perf = stock_performance(spark, base_dir, chunk_rows)
+    perf = stock_performance(spark, base_dir, chunks)
     return perf.select(
         "part",
         "record_offset",
@@ -170,9 +169,9 @@ def moving_averages(spark: SparkSession, base_dir: str, chunk_rows: int = DEFAUL
     )
 
 
-def stock_differentials(spark: SparkSession, base_dir: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def stock_differentials(spark: SparkSession, base_dir: str, chunks: int | None = None) -> DataFrame:
     """Per trade: percent difference of price and volume from the previous 20 trades' means."""
-    perf = stock_performance(spark, base_dir, chunk_rows)
+    perf = stock_performance(spark, base_dir, chunks)
     return perf.select("part", "record_offset", "symbol", "price_differential", "share_differential")
 
 

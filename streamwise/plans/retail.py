@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from streamwise.functions.cards import mask_card
 from streamwise.functions.currency import to_dollars
 from streamwise.operators import retail as R
-from streamwise.operators.ordered import DEFAULT_CHUNK_ROWS
 from streamwise.sources.tables import distinct_records, read_table
 
 def purchases(spark: SparkSession, base_dir: str, columns: Iterable[str] = R.PURCHASE_FIELDS, where=None) -> DataFrame:
@@ -42,16 +41,16 @@ def purchase_rewards(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.rewards(purchases(spark, base_dir, ["first_name", "last_name", "price", "quantity"]))
 
 
-def loyalty_rewards(spark: SparkSession, base_dir: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def loyalty_rewards(spark: SparkSession, base_dir: str, chunks: int | None = None) -> DataFrame:
     """Reward points per purchase with the name key's running total in arrival order."""
     p = purchases(spark, base_dir, ["first_name", "last_name", "price", "quantity"])
-    return R.running_rewards(p, chunk_rows=chunk_rows)
+    return R.running_rewards(p, chunks=chunks)
 
 
-def running_rewards_by_id(spark: SparkSession, base_dir: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def running_rewards_by_id(spark: SparkSession, base_dir: str, chunks: int | None = None) -> DataFrame:
     """Running reward points per customer id in arrival order."""
     p = purchases(spark, base_dir, ["customer_id", "price", "quantity"])
-    out = R.running_rewards(p, key=F.col("customer_id"), chunk_rows=chunk_rows)
+    out = R.running_rewards(p, key=F.col("customer_id"), chunks=chunks)
     return out.select(
         "part",
         "record_offset",

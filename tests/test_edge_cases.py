@@ -51,12 +51,12 @@ def test_reward_points_truncate_the_double_product(spark):
     assert all(r.days_from_last_purchase == 0 and r.total_reward_points == r.current_reward_points for r in out.values())
 
 
-@pytest.mark.parametrize("chunk_rows", [1_000_000, 1])
-def test_running_rewards(spark, chunk_rows):
+@pytest.mark.parametrize("chunks", [1, 8])
+def test_running_rewards(spark, chunks):
     rows = [purchase(1, price=10.90), purchase(2, price=10.90), purchase(3, price=0.50),
             purchase(4, first_name="Bo", price=3.0)]
     out = {r.record_offset: r.total_reward_points
-           for r in R.running_rewards(purchases(spark, rows), chunk_rows=chunk_rows).collect()}
+           for r in R.running_rewards(purchases(spark, rows), chunks=chunks).collect()}
     assert out == {1: 10, 2: 20, 3: 20, 4: 3}
 
 
@@ -156,10 +156,10 @@ def test_updated_within_is_inclusive(spark):
     assert got == ["A", "C"]
 
 
-@pytest.mark.parametrize("chunk_rows", [1_000_000, 3])
-def test_moving_averages_warm_up(spark, chunk_rows):
+@pytest.mark.parametrize("chunks", [1, 8])
+def test_moving_averages_warm_up(spark, chunks):
     rows = [trade(i, share_price=float(i), shares=i) for i in range(1, 22)]
-    out = {r.record_offset: r for r in M.stock_performance(trades(spark, rows), chunk_rows=chunk_rows).collect()}
+    out = {r.record_offset: r for r in M.stock_performance(trades(spark, rows), chunks=chunks).collect()}
     assert out[19].current_average_price is None and out[19].price_differential == 0.0
     assert out[20].current_average_price == 10.5 and out[20].price_differential == 0.0
     assert out[21].current_average_price == 11.5 and out[21].price_differential == pytest.approx(100.0)
@@ -173,11 +173,11 @@ def test_differential_is_null_for_zero_mean(spark):
     assert out[21].price_differential is None
 
 
-@pytest.mark.parametrize("chunk_rows", [1_000_000, 2])
-def test_sessions_join_at_exactly_the_gap(spark, chunk_rows):
+@pytest.mark.parametrize("chunks", [1, 4])
+def test_sessions_join_at_exactly_the_gap(spark, chunks):
     rows = [trade(1, transaction_timestamp=at(0)), trade(2, transaction_timestamp=at(30)),
             trade(3, transaction_timestamp=at(60, 1)), trade(4, transaction_timestamp=None, record_ts=at(61))]
-    out = sorted(M.session_totals(trades(spark, rows), chunk_rows=chunk_rows).collect(), key=lambda r: r.session_start)
+    out = sorted(M.session_totals(trades(spark, rows), chunks=chunks).collect(), key=lambda r: r.session_start)
     assert [(r.session_start, r.session_end, r.total_shares) for r in out] == [
         (at(0).replace(tzinfo=None), at(60).replace(tzinfo=None), 200),
         (at(60, 1).replace(tzinfo=None), at(91).replace(tzinfo=None), 200),
