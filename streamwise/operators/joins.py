@@ -1,4 +1,4 @@
-"""Joins: size-checked lookups and a time-bounded (interval) equi-join."""
+"""Joins: lookups and a time-bounded (interval) equi-join."""
 
 from __future__ import annotations
 
@@ -7,39 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamwise.session import materialize
+from streamwise.session import stored
 
-# A lookup side up to this many rows is broadcast; beyond it the join falls
-# back to a salted shuffle join.
-MAX_BROADCAST_ROWS = 2_000_000
-SALT_BUCKETS = 64
-
-
-def lookup_join(
-    big: DataFrame,
-    small: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-    salt_buckets: int = SALT_BUCKETS,
-) -> DataFrame:
+def lookup_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``big`` to a lookup table on equal ``keys`` (nulls never match).
 
-    The lookup side is computed once (checkpointed) and counted. Within
-    ``max_broadcast_rows`` it is broadcast, so ``big`` is not shuffled at all,
-    whatever the skew of its keys. Beyond it, ``big`` is salted by a hash of
-    its own columns and the lookup rows are copied once per salt value, so a
-    hot key is spread over ``salt_buckets`` tasks.
+    The lookup side is stored first, so Spark knows its bytes and broadcasts it
+    only within ``spark.sql.autoBroadcastJoinThreshold``; ``big`` is then not
+    shuffled at all. A larger one takes a merge join, whose hot keys adaptive
+    execution splits over tasks.
     """
-    keys = list(keys)
-    small = materialize(small)
-    n = small.limit(max_broadcast_rows + 1).count()
-    if n <= max_broadcast_rows:
-        return big.join(F.broadcast(small), keys, how)
-    salt = "__sw_salt"
-    salted_big = big.withColumn(salt, F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salt_buckets)))
-    salted_small = small.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    return salted_big.join(salted_small, [*keys, salt], how).drop(salt)
+    return big.join(stored(small, "lookup"), list(keys), how)
 
 
 def offered_buckets(ts: Column, within_seconds: int) -> Column:

@@ -37,7 +37,7 @@ def share_volume_by_symbol(trades: DataFrame) -> DataFrame:
     row per map task.
     """
     return (
-        trades.where(F.col("symbol").isNotNull())
+        share_volume_rows(trades.where(F.col("symbol").isNotNull()))
         .groupBy("symbol")
         .agg(
             F.sum(F.col("shares").cast("long")).alias("shares"),
@@ -266,7 +266,8 @@ def session_totals(trades: DataFrame, gap_seconds: int = 30 * 60, chunks: int |
 # -------------------------------------------------------- stock performance
 
 
-def stock_performance(trades: DataFrame, lookback: int = LOOKBACK, chunks: int | None = None) -> DataFrame:
+def stock_performance(trades: DataFrame, lookback: int = LOOKBACK, chunks: int | None = None,
+                      order: Sequence[str] = tuple(ARRIVAL_ORDER)) -> DataFrame:
     """Per trade with a non-null symbol, numbered ``n`` within the symbol in
     arrival order:
 
@@ -276,10 +277,10 @@ def stock_performance(trades: DataFrame, lookback: int = LOOKBACK, chunks: int |
       lookback trades before this one - 1) * 100`` once ``n > lookback``, else
       0.0, and null when that mean is 0;
     * the look-back series of prices and volumes, oldest first.
+
+    Another ``order`` may be given; its columns besides the arrival order's are kept.
     """
-    rows = trades.where(F.col("symbol").isNotNull()).select(
-        *ARRIVAL_ORDER, "symbol", "share_price", "shares"
-    )
+    rows = trades.where(F.col("symbol").isNotNull()).select(*order, "symbol", "share_price", "shares")
     k = lookback
 
     def frames(w):
@@ -296,7 +297,7 @@ def stock_performance(trades: DataFrame, lookback: int = LOOKBACK, chunks: int |
         }
 
     scanned = ordered_scan(
-        rows, ["symbol"], list(ARRIVAL_ORDER), position="n", frames=frames, lookback=k, chunks=chunks
+        rows, ["symbol"], list(order), position="n", frames=frames, lookback=k, chunks=chunks
     )
     n = F.col("n")
 
@@ -306,6 +307,7 @@ def stock_performance(trades: DataFrame, lookback: int = LOOKBACK, chunks: int |
         )
 
     return scanned.select(
+        *[c for c in order if c not in ARRIVAL_ORDER],
         "part",
         "record_offset",
         "symbol",

@@ -236,12 +236,12 @@ def correlated_purchases(
     ``within_seconds`` (inclusive, either first). ``how="left"`` also keeps
     every first-department purchase in no pair, and ``how="full"`` every
     purchase of either department in no pair, as one-sided rows.
-    Cards are masked before the join, so unmasked numbers never reach it.
+    Card numbers are not read.
     """
     if how not in ("inner", "left", "full"):
         raise ValueError(f"unsupported join type {how!r}")
     wanted = [first_department.lower(), second_department.lower()]
-    source = masked(purchases).where(F.lower(F.col("department")).isin(wanted))
+    source = purchases.where(F.lower(F.col("department")).isin(wanted))
     if how != "inner":
         # The pairs and both departments' rows are each read twice below.
         source = materialize(source.select("part", "record_offset", "customer_id", "department",

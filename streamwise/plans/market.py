@@ -236,8 +236,8 @@ def enriched_transaction_summaries(spark: SparkSession, base_dir: str) -> DataFr
 
     Counting first shrinks the trade side to one row per key combination;
     the name lookups are then joined on exact ids (null ids get null names).
-    The company list is a fixed-size dimension and is broadcast; the customer
-    name table grows with the data, so its join is size-checked.
+    Spark broadcasts a lookup by its size in bytes: the company list always,
+    the names, which grow with the data, while they are small.
     """
     t = trades(spark, base_dir, ["customer_id", "symbol", "industry"])
     counts = t.groupBy("customer_id", "symbol", "industry").agg(F.count(F.lit(1)).alias("summary_count"))
@@ -262,8 +262,8 @@ def industry_news_join(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The latest news per industry is one row per distinct industry value; the
     trade side is joined to it without shuffling trades by industry (a dozen
-    industries would make a dozen huge tasks): it is broadcast when its
-    checked size allows, else the trade side is salted.
+    industries would make a dozen huge tasks), because the stored lookup is
+    small enough to broadcast.
     """
     news = read_table(spark, base_dir, "financial_news").select(*ARRIVAL_ORDER, "industry", "headline")
     latest = M.latest_by_key(news, "industry", ["headline"])

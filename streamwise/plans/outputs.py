@@ -4,7 +4,7 @@ The query functions in ``plans.retail`` and ``plans.market`` return
 DataFrames; these jobs run them and write every output the job has: topic
 outputs (``topic, record_key, record_value`` rows, see
 ``sources.sinks.write_topics``), labelled console lines, audit and
-quarantine tables. Each input table is read once per job.
+quarantine tables.
 """
 
 from __future__ import annotations
@@ -37,6 +37,19 @@ def _publish(messages: DataFrame, out_dir: str) -> None:
     sinks.write_lines(lines, f"{out_dir}/console")
 
 
+def _pattern_json(item: str, date: str, amount: Column) -> Column:
+    """Value of the ``patterns`` topic."""
+    return F.to_json(F.struct(F.col("zip_code").alias("zipCode"), F.col(item).alias("item"), F.col(date).alias("date"),
+                              amount.alias("amount")), {"timestampFormat": WIRE_DATE_FORMAT, "timeZone": "UTC"})
+
+
+def _reward_json(key: Column, purchase_total: Column, points: Column, total_points: Column) -> Column:
+    """Value of the ``rewards`` topic."""
+    return F.to_json(F.struct(key.alias("customerId"), purchase_total.alias("purchaseTotal"),
+                              total_points.alias("totalRewardPoints"), points.alias("currentRewardPoints"),
+                              F.lit(0).alias("daysFromLastPurchase")))
+
+
 def retail_fan_out_messages(purchases: DataFrame) -> DataFrame:
     """One pass over purchases: masked purchase, pattern and reward messages.
 
@@ -47,12 +60,8 @@ def retail_fan_out_messages(purchases: DataFrame) -> DataFrame:
     """
     m = R.masked(purchases)
     amount = R.purchase_amount()
-    pattern = F.to_json(F.struct(F.col("zip_code").alias("zipCode"), F.col("item_purchased").alias("item"),
-                                 F.col("purchase_date").alias("date"), amount.alias("amount")),
-                        {"timestampFormat": WIRE_DATE_FORMAT, "timeZone": "UTC"})
-    reward = F.to_json(F.struct(R.reward_key().alias("customerId"), amount.alias("purchaseTotal"),
-                                R.points(amount).alias("totalRewardPoints"), R.points(amount).alias("currentRewardPoints"),
-                                F.lit(0).alias("daysFromLastPurchase")))
+    pattern = _pattern_json("item_purchased", "purchase_date", amount)
+    reward = _reward_json(R.reward_key(), amount, R.points(amount), R.points(amount))
     return m.select(F.inline(F.array(
         _message("purchases", F.lit(None), purchase_json()),
         _message("patterns", F.lit(None), pattern),
@@ -68,14 +77,13 @@ def run_retail_fan_out(spark: SparkSession, base_dir: str, out_dir: str) -> None
 
 def run_loyalty(spark: SparkSession, base_dir: str, out_dir: str) -> None:
     """Patterns and running reward rows (keyed by name) to their outputs.
-    Cards are masked first; reward rows are brought together per key by the
-    ordered scan before accumulating."""
+    Both topics hold the same documents as those of the fan-out, but here the
+    total points accumulate per key. Cards are masked first."""
     p = R.masked(retail.purchases(spark, base_dir))
-    patterns = R.patterns(p).select(_message("patterns", F.lit(None), F.to_json(F.struct(
-        "zip_code", "item", "date", "amount"))).alias("m")).select("m.*")
-    rewards = R.running_rewards(p).select(_message("rewards", F.col("customer_key"), F.to_json(F.struct(
-        "customer_key", "purchase_total", "current_reward_points", "total_reward_points",
-        "days_from_last_purchase"))).alias("m")).select("m.*")
+    patterns = R.patterns(p).select(_message("patterns", F.lit(None), _pattern_json(
+        "item", "date", F.col("amount"))).alias("m")).select("m.*")
+    rewards = R.running_rewards(p).select(_message("rewards", F.col("customer_key"), _reward_json(
+        *map(F.col, ("customer_key", "purchase_total", "current_reward_points", "total_reward_points")))).alias("m")).select("m.*")
     _publish(patterns.unionByName(rewards), out_dir)
 
 
@@ -88,18 +96,21 @@ def run_correlation(spark: SparkSession, base_dir: str, out_dir: str, label: str
 
 
 def run_industry_leaderboard(spark: SparkSession, base_dir: str, out_dir: str,
-                             topic: str = "stock-volume-by-company") -> None:
-    """Leaderboards to an output topic keyed by industry, each row logged."""
-    board = market.industry_leaderboard(spark, base_dir)
+                             topic: str = "stock-volume-by-company") -> int:
+    """Leaderboards to an output topic keyed by industry, each row printed on
+    its way; returns how many were published."""
+    board, seen = sinks.peek(market.industry_leaderboard(spark, base_dir), "leaderboards")
     _publish(board.select(_message(topic, F.col("industry"), F.col("leaderboard")).alias("m")).select("m.*"), out_dir)
+    return seen.get["rows"]
 
 
 def run_department_branches(spark: SparkSession, base_dir: str, out_dir: str,
                             names: Sequence[str] = ("coffee", "electronics")) -> None:
-    """Each department branch written to its own output folder."""
+    """Each department branch, keyed by customer, written to its own output
+    folder; rebalancing lets several tasks write a large branch."""
     routed = retail.department_branches(spark, base_dir, names)
     full = retail.purchases(spark, base_dir).join(routed.select("part", "record_offset", "branch"), ["part", "record_offset"])
-    full.repartition("branch").write.mode("overwrite").partitionBy("branch").parquet(out_dir)
+    sinks.with_key(full, "customer_id").hint("rebalance", "branch").write.mode("overwrite").partitionBy("branch").parquet(out_dir)
 
 
 def run_security_audit(spark: SparkSession, base_dir: str, out_dir: str, watch_list: Sequence[str] = ("000000",)) -> None:

@@ -87,9 +87,12 @@ def partition_by_customer(spark: SparkSession, base_dir: str, n: int = 8) -> Dat
 
 
 def write_by_customer(df: DataFrame, path: str, n: int = 8) -> None:
-    """Write purchases split into ``n`` bucket folders, all of a customer's records in one."""
+    """Write purchases split into ``n`` bucket folders, all of a customer's records in one.
+
+    Several tasks write a large bucket: rebalancing splits it by size.
+    """
     out = df.withColumn("bucket", R.customer_bucket(n)) if "bucket" not in df.columns else df
-    out.repartition(n, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+    out.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
 
 
 def pattern_totals_by_zip_hour(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -98,7 +101,7 @@ def pattern_totals_by_zip_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.pattern_totals_by_zip_hour(p)
 
 
-CORRELATION_COLUMNS = ["customer_id", "department", "item_purchased", "price", "purchase_date", "credit_card_number"]
+CORRELATION_COLUMNS = ["customer_id", "department", "item_purchased", "price", "purchase_date"]
 
 
 def _departments(*names: str):

@@ -47,17 +47,32 @@ def list_children(spark: SparkSession, path: str, prefix: str) -> list[str]:
 
 
 class BatchFolders:
-    """Append-only output written one folder per micro-batch."""
+    """Output written one folder per micro-batch.
 
-    def __init__(self, path: str):
+    With ``keep``, only that many of the folders that this object wrote stay.
+    """
+
+    def __init__(self, path: str, keep: int | None = None):
         self.path = path.rstrip("/")
+        self.keep = keep
+        self._written: list[str] = []
 
     def write(self, df: DataFrame, batch_id: int, fmt: str = "parquet") -> str:
         """Write one batch (replacing an earlier attempt) and return its folder."""
         path = f"{self.path}/batch={batch_id:012d}"
         df.write.mode("overwrite").format(fmt).save(path)
+        if self.keep and path not in self._written:
+            self._written.append(path)
+            if len(self._written) > self.keep:
+                p, fs = _fs(df.sparkSession, self._written.pop(0))
+                fs.delete(p, True)
         return path
 
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """What the latest batch earlier than ``batch_id`` wrote."""
+        earlier = [n for n in list_children(spark, self.path, "batch=") if n < f"batch={batch_id:012d}"]
+        return spark.read.parquet(f"{self.path}/{earlier[-1]}") if earlier else None
+
     def read(self, spark: SparkSession, schema=None) -> DataFrame:
         names = list_children(spark, self.path, "batch=")
         if not names:

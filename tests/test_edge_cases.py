@@ -285,15 +285,18 @@ def test_peek_counts_rows_and_passes_them_on(spark):
     assert seen.select("record_key").first()[0] == '{"customer_id":"c1","store_id":"s1"}'
 
 
-def test_lookup_join_salted_fallback_equals_broadcast(spark):
+def test_lookup_join_is_the_same_with_and_without_broadcast(spark):
     from streamwise.operators.joins import lookup_join
 
     big = spark.createDataFrame([(i, ["a", "b", "c", None][i % 4]) for i in range(200)], "id int, k string")
     small = spark.createDataFrame([("a", 1), ("b", 2), ("z", 9)], "k string, v int")
-    broadcast = sorted(lookup_join(big, small, ["k"]).collect(), key=repr)
-    salted = sorted(lookup_join(big, small, ["k"], max_broadcast_rows=0, salt_buckets=7).collect(), key=repr)
-    assert salted == broadcast
-    assert len(salted) == 200 and sum(1 for r in salted if r.v is None) == 100
+    found = {}
+    for limit in ("10MB", "-1"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        found[limit] = sorted(lookup_join(big, small, ["k"]).collect(), key=repr)
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert found["10MB"] == found["-1"]
+    assert len(found["-1"]) == 200 and sum(1 for r in found["-1"] if r.v is None) == 100
 
 
 def test_hour_start_ignores_session_time_zone(spark):

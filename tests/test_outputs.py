@@ -4,8 +4,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from streamwise.plans import outputs, retail
+from streamwise.plans import feeds, outputs, retail
 from streamwise.streaming.tables import VersionedTable, latest_by_order
+from tests.compare import diff, rows_of_spark
 
 
 def test_retail_fan_out_writes_three_outputs(spark, scratch, odd_dir):
@@ -25,9 +26,15 @@ def test_loyalty_and_leaderboard_outputs(spark, scratch, odd_dir):
     outputs.run_loyalty(spark, odd_dir, os.path.join(scratch, "loyalty"))
     t = spark.read.parquet(os.path.join(scratch, "loyalty", "topics"))
     assert {r.topic for r in t.select("topic").distinct().collect()} == {"patterns", "rewards"}
-    outputs.run_industry_leaderboard(spark, odd_dir, os.path.join(scratch, "board"))
+    # The same documents as the fan-out's, but for the running total.
+    plain = outputs.retail_fan_out_messages(retail.purchases(spark, odd_dir))
+    for topic, ignored in (("patterns", ""), ("rewards", '"totalRewardPoints":-?[0-9]+')):
+        value = F.regexp_replace("record_value", ignored, "") if ignored else F.col("record_value")
+        got, want = (rows_of_spark(d.where(F.col("topic") == topic).select(value.alias("v"))) for d in (t, plain))
+        assert not diff(got, want)
+    published = outputs.run_industry_leaderboard(spark, odd_dir, os.path.join(scratch, "board"))
     b = spark.read.parquet(os.path.join(scratch, "board", "topics"))
-    assert b.count() == b.select("record_key").distinct().count() > 0
+    assert published == b.count() == b.select("record_key").distinct().count() > 0
 
 
 def test_branch_audit_quarantine_outputs(spark, scratch, odd_dir):
@@ -37,8 +44,14 @@ def test_branch_audit_quarantine_outputs(spark, scratch, odd_dir):
     outputs.run_late_purchases(spark, odd_dir, os.path.join(scratch, "late"))
     outputs.run_click_normalize(spark, odd_dir, os.path.join(scratch, "clicks"))
     outputs.run_correlation(spark, odd_dir, os.path.join(scratch, "corr"))
-    for sub in ["audit", "late", "clicks/clicks", "clicks/quarantine", "corr/pairs"]:
-        assert spark.read.parquet(os.path.join(scratch, sub)).count() >= 0
+    branches = spark.read.parquet(os.path.join(scratch, "branches"))
+    assert not diff(rows_of_spark(branches.select("part", "record_offset", "department", "branch")),
+                    rows_of_spark(retail.department_branches(spark, odd_dir)))
+    assert branches.where("not record_key <=> customer_id").count() == 0
+    for sub, want in [("audit", retail.security_audit), ("late", retail.late_purchases),
+                      ("clicks/clicks", feeds.click_event_normalize), ("clicks/quarantine", feeds.click_quarantine),
+                      ("corr/pairs", retail.coffee_electronics_correlation)]:
+        assert not diff(rows_of_spark(spark.read.parquet(os.path.join(scratch, sub))), rows_of_spark(want(spark, odd_dir))), sub
 
 
 def test_customer_name_upsert(spark, scratch, odd_dir):
