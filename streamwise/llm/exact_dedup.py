@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamwise.llm.tables import documents, keep
+from streamwise.llm.tables import documents, keep, rank_of_id
 
 MAX_DEPTH = 16
 COMBINE_BYTES = 32 << 20
@@ -144,11 +144,19 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """One document of each group of equal texts, with the columns of ``docs``."""
-    rows = docs.select("doc_id", "text")
-    dropped = find_copies(rows).where("not kept").select("doc_id")
-    # A merge join at every size: the ids grow with the documents.
-    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
+    """One row for each distinct text, with the columns of ``docs``.
+
+    The row with the largest doc_id stays, and one of them where that row is
+    repeated. Null ids come before all others.
+    """
+    text = F.coalesce("text", F.lit(""))
+    index = build_index(docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("hash")))
+    stay = index.select(rank_of_id("keep_id").alias("_stay_id"), F.col("text_sha256").alias("_stay_text"))
+    keyed = docs.withColumns({"_stay_id": rank_of_id("doc_id"), "_stay_text": F.sha2(F.encode(text, "UTF-8"), 256)})
+    # A merge join at every size: the index grows with the documents. It leaves
+    # the rows partitioned and sorted, as dropping repeated ones needs them.
+    found = keyed.join(stay.hint("merge"), ["_stay_id", "_stay_text"], "left_semi")
+    return found.dropDuplicates(["_stay_id", "_stay_text"]).select(*docs.columns)
 
 
 def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:

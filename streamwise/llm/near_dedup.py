@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamwise.llm.components import connected_components
-from streamwise.llm.tables import documents, keep
+from streamwise.llm.tables import documents, keep, rank_of_id
 from streamwise.llm.words import WordHasher, mix, shingle_set, words_of
 
 WIDTH = 5
@@ -59,7 +59,11 @@ def band_keys(lowest: np.ndarray) -> np.ndarray:
     return mix(rows + np.arange(BANDS, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
 
 
-_SKETCH = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()), ("bands", pa.list_(pa.int64()))])
+_SKETCH = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()), ("bands", pa.list_(pa.int64()))])
+
+
+def _set_id(shingles: np.ndarray) -> int:
+    return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,15 +71,15 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher, met = WordHasher(), set()
     for batch in batches:
         rows = []
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+        for doc_id, text_hash, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
             shingles = shingle_set(hasher.hashes(words_of(text.as_py())), WIDTH)
             if not len(shingles):
-                rows.append((doc_id, 0, None, None))
+                rows.append((doc_id, text_hash, 0, None, None))
                 continue
-            set_id = xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
+            set_id = _set_id(shingles)
             new = set_id not in met
             met.add(set_id)
-            rows.append((doc_id, len(shingles), set_id, band_keys(signature(shingles)) if new else None))
+            rows.append((doc_id, text_hash, len(shingles), set_id, band_keys(signature(shingles)) if new else None))
         if rows:
             yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), _SKETCH)], schema=_SKETCH)
 
@@ -117,7 +121,10 @@ def _confirm(cluster: pa.Table) -> pa.Table:
     found = {}
     for set_id, text in zip(cluster["set_id"].to_pylist(), cluster["text"]):
         if set_id not in found:
-            found[set_id] = shingle_set(hasher.hashes(words_of(text.as_py())), WIDTH)
+            shingles = shingle_set(hasher.hashes(words_of(text.as_py())), WIDTH)
+            # Another text comes along where documents share a doc_id.
+            if _set_id(shingles) == set_id:
+                found[set_id] = shingles
     ids = list(found)
     links = linked_sets(list(found.values())) if len(ids) > 1 else []
     return pa.table({"a": pa.array([ids[a] for a, _ in links], pa.int64()), "b": pa.array([ids[b] for _, b in links], pa.int64())})
@@ -130,7 +137,7 @@ def _confirmed_links(docs: DataFrame, sketches: DataFrame, clusters: DataFrame)
     blocks, and every two blocks are compared in a task of their own.
     """
     sets = sketches.join(clusters, F.col("set_id") == F.col("id")).groupBy("set_id", "component").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+        F.min(rank_of_id("doc_id")).alias("_id"), F.first("n_shingles").alias("n_shingles"))
     sets = keep(sets, "near-dedup")
     blocks = sets.groupBy("component").agg(F.ceil(F.greatest(
         F.count("*") / CLUSTER_SETS, F.sum("n_shingles") / CLUSTER_SHINGLES)).cast("int").alias("blocks"))
@@ -138,21 +145,21 @@ def _confirmed_links(docs: DataFrame, sketches: DataFrame, clusters: DataFrame)
     others = F.filter(F.sequence(F.lit(0), F.greatest(F.col("blocks") - 1, F.lit(1))), lambda i: i != F.col("own"))
     dealt = placed.withColumn("other", F.explode(others))
     # A merge join at every size: the table of candidates grows with the documents.
-    texts = docs.select("doc_id", "text").join(dealt.hint("merge"), "doc_id").select(
+    texts = docs.select(rank_of_id("doc_id").alias("_id"), "text").join(dealt.hint("merge"), "_id").select(
         "set_id", "text", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     return texts.groupBy("component", "i", "j").applyInArrow(_confirm, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, component_id and kept, a row per row of ``docs``.
+    """doc_id, n_shingles, component_id, kept and text_hash, a row per row of ``docs``.
 
     Two documents are linked when their sets of distinct 5-word shingles have a
     Jaccard similarity of at least 0.75. A component is named by its smallest
     doc_id, and that document is kept. Texts that are null or without words
     are linked with nothing. Sets are told apart by a 64-bit hash.
     """
-    docs = docs.select("doc_id", "text")
-    sketches = keep(docs.mapInArrow(_sketch, "doc_id long, n_shingles long, set_id long, bands array<long>"), "near-dedup")
+    docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    sketches = keep(docs.mapInArrow(_sketch, "doc_id long, text_hash long, n_shingles long, set_id long, bands array<long>"), "near-dedup")
     bands = sketches.select("set_id", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last")
     candidates = bands.join(shared.hint("merge"), "band").select(F.col("set_id").alias("a"), F.col("first").alias("b"))
@@ -165,13 +172,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     lowest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     ids = keep(named.join(lowest, "component").select("set_id", "component_id"), "near-dedup")
     found = sketches.drop("bands").join(ids, "set_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+    return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_hash")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The document with the smallest id of each component, with the columns of ``docs``."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
+    """The document with the smallest id of each component, with the columns of ``docs``.
+
+    One row stays where it is repeated. Documents that share a doc_id are told
+    apart by their texts.
+    """
+    dropped = near_duplicates(docs).where("not kept").select(rank_of_id("doc_id").alias("_drop_id"), F.col("text_hash").alias("_drop_text"))
+    keyed = docs.withColumns({"_drop_id": rank_of_id("doc_id"), "_drop_text": F.xxhash64("text")})
+    found = keyed.join(dropped.hint("merge"), ["_drop_id", "_drop_text"], "left_anti")
+    return found.dropDuplicates(["_drop_id", "_drop_text"]).select(*docs.columns)
 
 
 def document_components(spark: SparkSession, base_dir: str) -> DataFrame:

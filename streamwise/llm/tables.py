@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamwise.session import new_work_dir
 
@@ -12,6 +13,11 @@ def documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/documents.parquet")
 
 
+def rank_of_id(name: str) -> Column:
+    """An id to join by that is never null: null ids are the smallest."""
+    return F.coalesce(name, F.lit(-(1 << 63)))
+
+
 def keep(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` below ``spark.checkpoint.dir`` and read it back.
 
