@@ -12,6 +12,8 @@ queries meet every block of vectors. No task holds more than one of each.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,6 +27,9 @@ QUERY_ROWS = 4_096
 # a block. Vectors without near neighbours need about this much for a recall
 # over 0.9 of the nearest 20.
 CANDIDATE_SHARE = 1.0
+# Different vectors per wanted neighbour that the ranges must hold besides, as
+# far as the block has them. Copies of a query fill the ranges of all trees.
+SPARE = 20
 
 
 def hash_strings(vectors: np.ndarray, trees: int = TREES, bits: int = BITS) -> np.ndarray:
@@ -43,33 +48,36 @@ class PrefixForest:
         self.order = np.argsort(strings, axis=1, kind="stable")
         self.strings = np.take_along_axis(strings, self.order, axis=1)
 
-    def ranges(self, queries: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
-        """First and last position per tree and query, at the depth where the ascent ends."""
-        wanted = share * len(self.ids)
+    def candidates(self, query_ids: np.ndarray, queries: np.ndarray, k: int, share: float) -> Iterator[tuple[int, np.ndarray]]:
+        """Each query's place and the positions of the vectors to compare it with."""
+        least = SPARE * k
+        wanted = max(share * len(self.ids), least)
         strings = hash_strings(queries)
-        low, high = np.zeros_like(strings), np.full_like(strings, len(self.ids))
         going = np.arange(len(queries))
-        for depth in range(BITS, 0, -1):
+        for depth in range(BITS if len(self.ids) > least else 0, -1, -1):
             rest = BITS - depth
             first = strings[:, going] >> rest << rest
             a = np.stack([np.searchsorted(s, f) for s, f in zip(self.strings, first)])
             b = np.stack([np.searchsorted(s, f) for s, f in zip(self.strings, first + (1 << rest))])
-            enough = (b - a).sum(axis=0) >= wanted
-            low[:, going[enough]], high[:, going[enough]] = a[:, enough], b[:, enough]
-            going = going[~enough]
+            done = np.zeros(len(going), bool)
+            for j in np.flatnonzero(((b - a).sum(axis=0) >= wanted) | (depth == 0)):
+                chosen = np.zeros(len(self.ids), bool)
+                for order, low, high in zip(self.order, a[:, j], b[:, j]):
+                    chosen[order[low:high]] = True
+                at = np.flatnonzero(chosen & (self.ids != query_ids[going[j]]))
+                # The ranges of different trees overlap, so their sum alone says little in a small block.
+                if len(at) >= least or depth == 0:
+                    done[j] = True
+                    yield going[j], at
+            going = going[~done]
             if not len(going):
                 break
-        return low, high
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, share: float = CANDIDATE_SHARE) -> list[tuple]:
         """(query, vector, inner product) of the k best candidates of each query."""
-        low, high = self.ranges(queries, share)
         found = []
-        for i, (query_id, query) in enumerate(zip(query_ids, queries)):
-            chosen = np.zeros(len(self.ids), bool)
-            for order, a, b in zip(self.order, low[:, i], high[:, i]):
-                chosen[order[a:b]] = True
-            at = np.flatnonzero(chosen & (self.ids != query_id))
+        for i, at in self.candidates(query_ids, queries, k, share):
+            query_id, query = query_ids[i], queries[i]
             scores = self.vectors[at] @ query
             if len(at) > k:
                 near = scores >= np.partition(scores, -k)[-k] - 1e-9
