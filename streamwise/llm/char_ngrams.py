@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FEATURES = 1 << 15
+LEAST_OF_CLASS = 20
 _FACTORS = (np.uint32(0x9E3779B1), np.uint32(0x85EBCA77), np.uint32(0xC2B2AE3D))
 
 Featurizer = Callable[[str], np.ndarray]
@@ -54,11 +55,13 @@ def document_frequencies(rows: DataFrame, featurize: Featurizer) -> dict[int, np
     return found
 
 
-def sample_features(docs: DataFrame, labelled: DataFrame, size: int, featurize: Featurizer) -> list[tuple[int, np.ndarray, np.ndarray]]:
-    """(class, features, counts) of at most ``size`` labelled documents.
+def sample_features(docs: DataFrame, labelled: DataFrame, totals: list[int], size: int, featurize: Featurizer) -> list[tuple[int, np.ndarray, np.ndarray]]:
+    """(class, features, counts) of at most ``size`` labelled documents, or LEAST_OF_CLASS per class where that is more.
 
-    ``labelled`` has ``doc_id`` and ``class``; those with the smallest hashed
-    ids are taken, so the sample is bounded and the same in every run.
+    ``labelled`` has ``doc_id`` and ``class``, a place in ``totals``, the
+    number of documents of each class. Classes get equal parts of the sample;
+    what a rare class can't fill goes to the others. Hashed ids choose the
+    documents, so the sample is the same in every run.
     """
 
     def sparse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,8 +75,26 @@ def sample_features(docs: DataFrame, labelled: DataFrame, size: int, featurize:
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))],
                                       names=["class", "features", "counts"])
 
-    chosen = labelled.select("doc_id", "class").orderBy(F.xxhash64("doc_id"), "class").limit(size)
+    # A hash as a part of all hashes, times the size of the class, is about the document's rank in its class.
+    rank = (F.xxhash64("doc_id") / 2.0 ** 64 + 0.5) * F.get(F.array(*map(F.lit, totals)), F.col("class"))
+    chosen = labelled.select("doc_id", "class").orderBy(rank, "class").limit(max(size, LEAST_OF_CLASS * len(totals)))
     found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "class", "doc_id")
     rows = found.select("text", "class").mapInArrow(sparse, "class int, features binary, counts binary").collect()
     rows.sort(key=lambda r: (bytes(r["features"]), bytes(r["counts"]), r["class"]))
     return [(r["class"], np.frombuffer(r["features"], "<u2").astype(np.int64), np.frombuffer(r["counts"], "<u4").astype(float)) for r in rows]
+
+
+def held_back(classes: np.ndarray, part: int, seed: int) -> np.ndarray:
+    """Marks one in ``part`` rows of each class, rounded down, so that every class keeps rows to learn from."""
+    held = np.zeros(len(classes), bool)
+    rng = np.random.default_rng(seed)
+    for group in np.unique(classes):
+        own = rng.permutation(np.flatnonzero(classes == group))
+        held[own[:len(own) // part]] = True
+    return held
+
+
+def share_shifts(classes: np.ndarray, totals: list[int]) -> np.ndarray:
+    """Per class, what to add to the log odds of a model fitted to a sample, so that they hold for all documents."""
+    drawn = np.bincount(classes, minlength=len(totals))
+    return np.log(np.where(drawn > 0, totals, 1) / np.maximum(drawn, 1))

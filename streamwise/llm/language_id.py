@@ -2,8 +2,9 @@
 
 Texts are TF-IDF vectors of hashed character n-grams. The document frequencies
 cover all training texts. The weights are learned by following the regularised
-leader with an elastic-net penalty, on a bounded sample; a temperature fitted
-on texts that the weights have not seen calibrates the probabilities.
+leader with an elastic-net penalty, on a bounded sample with equal parts for
+all languages. A temperature fitted on texts that the weights have not seen and
+the languages' shares of all texts calibrate the probabilities.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamwise.llm.char_ngrams import FEATURES, document_frequencies, ngram_counts, sample_features
+from streamwise.llm.char_ngrams import FEATURES, document_frequencies, held_back, ngram_counts, sample_features, share_shifts
 from streamwise.llm.tables import documents
 
 UNKNOWN = "und"
@@ -64,13 +65,14 @@ class LanguageModel:
     idf: np.ndarray
     weights: np.ndarray
     temperature: float
+    shifts: np.ndarray  # for the languages' shares of all texts
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; ``und`` and 0 for texts without letters."""
         if not text or not self.languages or not _LETTER.search(text):
             return UNKNOWN, 0.0
         x = _lowered(text) * self.idf
-        chances = _softmax((x @ self.weights[:-1] / np.linalg.norm(x) + self.weights[-1]) / self.temperature)
+        chances = _softmax((x @ self.weights[:-1] / np.linalg.norm(x) + self.weights[-1]) / self.temperature + self.shifts)
         best = int(chances.argmax())
         return self.languages[best], float(chances[best])
 
@@ -95,16 +97,18 @@ def train_language_model(docs: DataFrame, sample: int = SAMPLE, passes: int = 4)
     Frequencies cover all texts, weights are fitted on at most ``sample``.
     """
     labelled = docs.where("lang is not null and text is not null")
-    languages = [r["lang"] for r in labelled.select("lang").distinct().orderBy("lang").collect()]
+    counted = labelled.groupBy("lang").count().orderBy("lang").collect()
+    languages, totals = [r["lang"] for r in counted], [r["count"] for r in counted]
     if not languages:
-        return LanguageModel([], np.ones(FEATURES), np.zeros((FEATURES + 1, 1)), 1.0)
+        return LanguageModel([], np.ones(FEATURES), np.zeros((FEATURES + 1, 1)), 1.0, np.zeros(1))
     seen = document_frequencies(docs.where("text is not null").select("text", F.lit(0).alias("class")), _lowered)[0]
     idf = np.log((1 + seen[-1]) / (1 + seen[:-1])) + 1
     number = F.array_position(F.array(*map(F.lit, languages)), F.col("lang")).cast("int") - 1
-    rows = sample_features(docs, labelled.withColumn("class", number), sample, _lowered)
+    rows = sample_features(docs, labelled.withColumn("class", number), totals, sample, _lowered)
     examples = [(label, *_vector(at, counts, idf)) for label, at, counts in rows]
-    order = np.random.default_rng(7).permutation(len(examples))
-    held, fitted = order[:len(order) // 5], order[len(order) // 5:]
+    labels = np.array([label for label, _, _ in examples], int)
+    apart = held_back(labels, 5, seed=7)
+    held, fitted = np.flatnonzero(apart), np.random.default_rng(7).permutation(np.flatnonzero(~apart))
     learner = LeaderFollower(len(languages))
     for _ in range(passes):
         for i in fitted:
@@ -112,7 +116,7 @@ def train_language_model(docs: DataFrame, sample: int = SAMPLE, passes: int = 4)
             learner.learn(at, values, label)
     weights = learner.weights()
     logits = np.array([values @ weights[at] for _, at, values in (examples[i] for i in held)])
-    return LanguageModel(languages, idf, weights, fit_temperature(logits, np.array([examples[i][0] for i in held])))
+    return LanguageModel(languages, idf, weights, fit_temperature(logits, labels[held]), share_shifts(labels, totals))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -3,8 +3,9 @@
 Features are indicators of hashed character n-grams and of words repeated in a
 row. Each is scaled by the log-ratio of its frequencies in good and bad texts,
 counted over all labelled texts. A linear hinge-loss model is fitted to a
-bounded sample of them by dual coordinate descent, and its margins are mapped
-to probabilities by a logistic curve.
+bounded sample of them, half good and half bad where there are enough, by dual
+coordinate descent. A logistic curve, moved by the shares of good and bad among
+all labelled texts, maps its margins to probabilities.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamwise.llm.char_ngrams import FEATURES, document_frequencies, ngram_counts, sample_features
+from streamwise.llm.char_ngrams import FEATURES, document_frequencies, held_back, ngram_counts, sample_features, share_shifts
 from streamwise.llm.tables import documents
 from streamwise.llm.words import words_of
 
@@ -95,19 +96,21 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE
     if len(counts) < 2:
         return QualityModel(np.zeros(FEATURES + 1), 0.0, 0.0)
     ratios = log_count_ratios(counts[1], counts[0])
-    found = sample_features(docs, labels, sample, quality_features)
+    totals = [int(counts[0][-1]), int(counts[1][-1])]
+    found = sample_features(docs, labels, totals, sample, quality_features)
     rows = [np.append(at, FEATURES) for _, at, _ in found]
     values = [np.append(ratios[at] / np.sqrt(1 + len(at)), 1.0) for _, at, _ in found]
     good = np.array([label for label, _, _ in found])
-    # Both classes weigh the same in the margin; the logistic curve restores their shares.
+    # Both classes weigh the same in the margin; the logistic curve and its shift restore their shares.
     cost = np.where(good == 1, 0.5 / max(good.mean(), 1e-9), 0.5 / max(1 - good.mean(), 1e-9))
-    held = np.random.default_rng(3).random(len(rows)) < 0.25
+    held = held_back(good, 4, seed=3)
     fitted = np.flatnonzero(~held)
     weights = fit_margin([rows[i] for i in fitted], [values[i] for i in fitted], 2.0 * good[fitted] - 1, cost[fitted])
     judged = np.flatnonzero(held) if len(set(good[held])) == 2 else np.arange(len(rows))
     slope, offset = fit_logistic(np.array([values[i] @ weights[rows[i]] for i in judged]), good[judged])
+    bad_shift, good_shift = share_shifts(good, totals)
     weights[:-1] *= ratios
-    return QualityModel(weights, slope, offset)
+    return QualityModel(weights, slope, offset + float(good_shift - bad_shift))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
