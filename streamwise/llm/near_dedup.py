@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamwise.llm.components import connected_components
@@ -121,15 +121,17 @@ def _confirm(cluster: pa.Table) -> pa.Table:
     found = {}
     for set_id, text in zip(cluster["set_id"].to_pylist(), cluster["text"]):
         if set_id not in found:
-            shingles = shingle_set(hasher.hashes(words_of(text.as_py())), WIDTH)
-            # Another text comes along where documents share a doc_id.
-            if _set_id(shingles) == set_id:
-                found[set_id] = shingles
+            found[set_id] = shingle_set(hasher.hashes(words_of(text.as_py())), WIDTH)
     ids = list(found)
     links = linked_sets(list(found.values())) if len(ids) > 1 else []
     return pa.table({"a": pa.array([ids[a] for a, _ in links], pa.int64()), "b": pa.array([ids[b] for _, b in links], pa.int64())})
 
 
+def _first_row() -> Column:
+    """The doc_id and text_hash of a group's first row; null ids come last."""
+    return F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash"))
+
+
 def _confirmed_links(docs: DataFrame, sketches: DataFrame, clusters: DataFrame) -> DataFrame:
     """Verified links ``a, b`` between set ids that share a candidate cluster.
 
@@ -137,7 +139,8 @@ def _confirmed_links(docs: DataFrame, sketches: DataFrame, clusters: DataFrame)
     blocks, and every two blocks are compared in a task of their own.
     """
     sets = sketches.join(clusters, F.col("set_id") == F.col("id")).groupBy("set_id", "component").agg(
-        F.min(rank_of_id("doc_id")).alias("_id"), F.first("n_shingles").alias("n_shingles"))
+        _first_row().alias("row"), F.first("n_shingles").alias("n_shingles")).select(
+        "set_id", "component", "n_shingles", rank_of_id("row.doc_id").alias("_id"), "row.text_hash")
     sets = keep(sets, "near-dedup")
     blocks = sets.groupBy("component").agg(F.ceil(F.greatest(
         F.count("*") / CLUSTER_SETS, F.sum("n_shingles") / CLUSTER_SHINGLES)).cast("int").alias("blocks"))
@@ -145,7 +148,7 @@ def _confirmed_links(docs: DataFrame, sketches: DataFrame, clusters: DataFrame)
     others = F.filter(F.sequence(F.lit(0), F.greatest(F.col("blocks") - 1, F.lit(1))), lambda i: i != F.col("own"))
     dealt = placed.withColumn("other", F.explode(others))
     # A merge join at every size: the table of candidates grows with the documents.
-    texts = docs.select(rank_of_id("doc_id").alias("_id"), "text").join(dealt.hint("merge"), "_id").select(
+    texts = docs.select(rank_of_id("doc_id").alias("_id"), "text_hash", "text").join(dealt.hint("merge"), ["_id", "text_hash"]).select(
         "set_id", "text", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     return texts.groupBy("component", "i", "j").applyInArrow(_confirm, "a long, b long")
 
@@ -155,8 +158,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Two documents are linked when their sets of distinct 5-word shingles have a
     Jaccard similarity of at least 0.75. A component is named by its smallest
-    doc_id, and that document is kept. Texts that are null or without words
-    are linked with nothing. Sets are told apart by a 64-bit hash.
+    doc_id, and that document is kept; of several texts with this id, or where
+    no document has an id, the one with the smallest text_hash. Texts that are
+    null or without words are linked with nothing. Sets are told apart by a
+    64-bit hash.
     """
     docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     sketches = keep(docs.mapInArrow(_sketch, "doc_id long, text_hash long, n_shingles long, set_id long, bands array<long>"), "near-dedup")
@@ -166,13 +171,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = _confirmed_links(docs, sketches, connected_components(candidates))
     linked = connected_components(links)
 
-    firsts = sketches.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
+    firsts = sketches.where("set_id is not null").groupBy("set_id").agg(_first_row().alias("first"))
     named = firsts.join(linked, F.col("set_id") == F.col("id"), "left").withColumn(
         "component", F.coalesce("component", "set_id"))
-    lowest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    ids = keep(named.join(lowest, "component").select("set_id", "component_id"), "near-dedup")
-    found = sketches.drop("bands").join(ids, "set_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_hash")
+    lowest = named.groupBy("component").agg(F.min("first").alias("row"))
+    ids = keep(named.join(lowest, "component").select(
+        "set_id", F.col("row.doc_id").alias("component_id"), F.col("row.text_hash").alias("kept_text")), "near-dedup")
+    found = sketches.drop("bands").join(ids, "set_id", "left")
+    kept = F.col("set_id").isNull() | (F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_hash") == F.col("kept_text")))
+    return found.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), kept.alias("kept"), "text_hash")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
