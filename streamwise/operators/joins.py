@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from streamwise.session import stored
 
+
 def lookup_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``big`` to a lookup table on equal ``keys`` (nulls never match).
 
@@ -20,6 +21,23 @@ def lookup_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str
     return big.join(stored(small, "lookup"), list(keys), how)
 
 
+def common_key_join(rows: DataFrame, lookup: DataFrame, key: str, uses: str, most: int = 200) -> DataFrame:
+    """Inner join of ``rows`` to ``lookup``, which has one row for each of their keys.
+
+    Keys that hold more than one in ``most`` of all rows can't be more than
+    ``most``: their part of the lookup is broadcast, so their rows stay where
+    they are. All other rows take a merge join, where no key is large.
+
+    Args:
+        uses: column of ``lookup`` that tells how many rows have the key; it is
+            left out of the result.
+    """
+    total = lookup.agg(F.sum(uses)).first()[0] or 0
+    common = F.col(uses) * most > total
+    few, others = F.broadcast(lookup.where(common).drop(uses)), lookup.where(~common).drop(uses)
+    return rows.join(few, key).unionByName(rows.join(few.select(key), key, "left_anti").join(others.hint("merge"), key))
+
+
 def offered_buckets(ts: Column, within_seconds: int) -> Column:
     """Time buckets (of width ``2 * within_seconds``) a right-side row is
     offered to: those of ``ts - within`` and ``ts + within``, one or two."""
