@@ -21,9 +21,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamwise.llm.components import connected_components
 from streamwise.llm.tables import documents, keep, rank_of_id
 from streamwise.llm.words import WordHasher, mix, shingle_set, words_of
+from streamwise.operators.graph import connected_components
+from streamwise.operators.joins import common_key_join
 
 WIDTH = 5
 PERCENT = 75
@@ -132,15 +133,14 @@ def _first_row() -> Column:
     return F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash"))
 
 
-def _confirmed_links(docs: DataFrame, sketches: DataFrame, clusters: DataFrame) -> DataFrame:
+def _confirmed_links(docs: DataFrame, firsts: DataFrame, clusters: DataFrame) -> DataFrame:
     """Verified links ``a, b`` between set ids that share a candidate cluster.
 
     Each set's text is sent once. A cluster over the limits is dealt into
     blocks, and every two blocks are compared in a task of their own.
     """
-    sets = sketches.join(clusters, F.col("set_id") == F.col("id")).groupBy("set_id", "component").agg(
-        _first_row().alias("row"), F.first("n_shingles").alias("n_shingles")).select(
-        "set_id", "component", "n_shingles", rank_of_id("row.doc_id").alias("_id"), "row.text_hash")
+    sets = firsts.join(clusters.hint("merge"), F.col("set_id") == F.col("id")).select(
+        "set_id", "component", "n_shingles", rank_of_id("first.doc_id").alias("_id"), "first.text_hash")
     sets = keep(sets, "near-dedup")
     blocks = sets.groupBy("component").agg(F.ceil(F.greatest(
         F.count("*") / CLUSTER_SETS, F.sum("n_shingles") / CLUSTER_SHINGLES)).cast("int").alias("blocks"))
@@ -168,18 +168,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     bands = sketches.select("set_id", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last")
     candidates = bands.join(shared.hint("merge"), "band").select(F.col("set_id").alias("a"), F.col("first").alias("b"))
-    links = _confirmed_links(docs, sketches, connected_components(candidates))
-    linked = connected_components(links)
+    firsts = keep(sketches.where("set_id is not null").groupBy("set_id").agg(
+        _first_row().alias("first"), F.first("n_shingles").alias("n_shingles"), F.count("*").alias("uses")), "near-dedup")
+    linked = connected_components(_confirmed_links(docs, firsts, connected_components(candidates)))
 
-    firsts = sketches.where("set_id is not null").groupBy("set_id").agg(_first_row().alias("first"))
-    named = firsts.join(linked, F.col("set_id") == F.col("id"), "left").withColumn(
+    named = firsts.join(linked.hint("merge"), F.col("set_id") == F.col("id"), "left").withColumn(
         "component", F.coalesce("component", "set_id"))
     lowest = named.groupBy("component").agg(F.min("first").alias("row"))
-    ids = keep(named.join(lowest, "component").select(
-        "set_id", F.col("row.doc_id").alias("component_id"), F.col("row.text_hash").alias("kept_text")), "near-dedup")
-    found = sketches.drop("bands").join(ids, "set_id", "left")
-    kept = F.col("set_id").isNull() | (F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_hash") == F.col("kept_text")))
-    return found.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), kept.alias("kept"), "text_hash")
+    ids = keep(named.join(lowest.hint("merge"), "component").select(
+        "set_id", "uses", F.col("row.doc_id").alias("component_id"), F.col("row.text_hash").alias("kept_text")), "near-dedup")
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_hash") == F.col("kept_text"))
+    with_words = common_key_join(sketches.where("set_id is not null"), ids, "set_id", "uses").withColumn("kept", kept)
+    without = sketches.where("set_id is null").withColumns({"component_id": F.col("doc_id"), "kept": F.lit(True)})
+    columns = ["doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "kept", "text_hash"]
+    return with_words.select(*columns).unionAll(without.select(*columns))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
