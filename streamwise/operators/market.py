@@ -322,6 +322,86 @@ def stock_performance(trades: DataFrame, lookback: int = LOOKBACK, chunks: int |
     )
 
 
+# ------------------------------------------------------- values at a moment
+
+
+def standing_quotes(trades: DataFrame, ticks: DataFrame, chunks: int | None = None) -> DataFrame:
+    """Each trade with the tick that stood for its symbol at the trade's event time.
+
+    That is the symbol's last tick in arrival order stored at or before that
+    moment, however old. Both tables go through one ordered scan, which carries
+    the last tick forward, so cost does not depend on the age of ticks and a
+    symbol with very many trades is spread over tasks. A null symbol has no ticks.
+
+    Adds ``event_time``, ``quote`` (a struct of price and record_ts, null
+    without a tick) to the columns part, record_offset, symbol and share_price.
+    """
+    asked = trades.select("symbol", trade_event_time().alias("at"), F.lit(1).alias("kind"), *ARRIVAL_ORDER, "share_price")
+    known = ticks.where(F.col("symbol").isNotNull()).select(
+        "symbol", F.col("record_ts").alias("at"), F.lit(0).alias("kind"), *ARRIVAL_ORDER, "price")
+    scanned = ordered_scan(
+        known.unionByName(asked, allowMissingColumns=True), ["symbol"], ["at", "kind", *ARRIVAL_ORDER], position=None,
+        carried={"quote": F.when(F.col("kind") == 0, F.struct("price", "record_ts"))}, chunks=chunks)
+    return scanned.where("kind = 1").select("part", "record_offset", "symbol", F.col("at").alias("event_time"), "share_price", "quote")
+
+
+def shares_around(news: DataFrame, trades: DataFrame, span_seconds: int = 3600, chunks: int | None = None) -> DataFrame:
+    """Shares traded in each news item's industry within a span before and after it.
+
+    A sum over a span of time is the running total at its end less the one at
+    its start, so three look-ups an item do, however long the span is. Trades of
+    one moment are added up first.
+
+    Returns part and record_offset of the news with ``shares_before`` and ``shares_after``.
+    """
+    us = span_seconds * 1_000_000
+    sold = trades.where(F.col("industry").isNotNull()).groupBy("industry", F.unix_micros(trade_event_time()).alias("at")).agg(
+        F.sum(F.col("shares").cast("long")).alias("shares")).withColumn("kind", F.lit(1))
+    borders = F.explode(F.array(*[F.struct(F.lit(b).alias("border"), (F.unix_micros("record_ts") + b * us).alias("at")) for b in (-1, 0, 1)]))
+    asked = news.where(F.col("industry").isNotNull()).select("industry", "part", "record_offset", borders.alias("b")).select(
+        "industry", "part", "record_offset", "b.*", F.lit(0).alias("kind"))
+    # At one moment look-ups come first: a trade counts from its own moment on.
+    totals = ordered_scan(
+        asked.unionByName(sold, allowMissingColumns=True), ["industry"], ["at", "kind", "part", "record_offset", "border"],
+        position=None, running={"total": F.coalesce("shares", F.lit(0).cast("long"))}, chunks=chunks).where("kind = 0")
+
+    def at(border: int) -> Column:
+        return F.sum(F.when(F.col("border") == border, F.col("total")))
+
+    return totals.groupBy("part", "record_offset").agg(
+        (at(0) - at(-1)).cast("long").alias("shares_before"), (at(1) - at(0)).cast("long").alias("shares_after"))
+
+
+def closed_positions(trades: DataFrame, chunks: int | None = None) -> DataFrame:
+    """Pairs of purchase and sale whose shares close each other, oldest first.
+
+    Per customer and symbol the shares bought and those sold are numbered by
+    event time, and equal numbers match. So purchases and sales are spans of two
+    number lines. Put in one order by where they begin, the later one of two
+    overlapping spans finds the other as the last one carried forward.
+
+    Leaves out trades without customer, symbol or shares. A sale may come first;
+    a later purchase then closes it.
+    """
+    key = ["customer_id", "symbol"]
+    order = ["event_time", *ARRIVAL_ORDER]
+    rows = trades.where(F.col("customer_id").isNotNull() & F.col("symbol").isNotNull() & (F.col("shares") > 0)).select(
+        *key, "purchase", trade_event_time().alias("event_time"), *ARRIVAL_ORDER, F.col("shares").cast("long").alias("shares"), "share_price")
+    numbered = ordered_scan(rows, [*key, "purchase"], order, position=None, running={"end": F.col("shares")}, chunks=chunks)
+    span = F.struct("part", "record_offset", "event_time", "share_price", "end")
+    spans = numbered.select(*key, "purchase", (F.col("end") - F.col("shares")).alias("start"), span.alias("own"))
+    bought = F.col("purchase")
+    met = ordered_scan(spans, key, ["start", "purchase"], position=None, chunks=chunks, carried={
+        "bought": F.when(bought, F.col("own")), "sold": F.when(~bought, F.col("own"))})
+    shares = F.least("bought.end", "sold.end") - F.col("start")
+    cost, proceeds = shares * F.col("bought.share_price"), shares * F.col("sold.share_price")
+    return met.where(F.col("bought").isNotNull() & F.col("sold").isNotNull() & (shares > 0)).select(
+        F.col("bought.part").alias("buy_part"), F.col("bought.record_offset").alias("buy_offset"),
+        F.col("sold.part").alias("sell_part"), F.col("sold.record_offset").alias("sell_offset"), *key,
+        shares.alias("shares"), F.greatest("bought.event_time", "sold.event_time").alias("closed_at"),
+        cost.alias("cost"), proceeds.alias("proceeds"), (proceeds - cost).alias("gain"))
+
+
 # ------------------------------------------------------------- lookups
 
 

@@ -15,7 +15,8 @@ a hot symbol), so that task would hold a tenth of the table.
    several chunks. The result is written once, because several steps read it.
 2. Keys that lie in more than one chunk are *split*; there is at most one for
    each border between chunks. For each of their chunks, a row count (and the
-   sum of each running column) gives the position and the totals it starts from.
+   sum of each running column) gives the position and the totals it starts from,
+   and the last value of each carried column the one that still holds there.
 3. For look-back frames, the last ``lookback`` rows before each chunk of a
    split key are copied into it as *halo* rows (a bounded top-k per chunk), so
    frames that reach back across a border see the rows they need.
@@ -61,6 +62,7 @@ def ordered_scan(
     *,
     position: str | None = "seq_n",
     running: Mapping[str, Column] | None = None,
+    carried: Mapping[str, Column] | None = None,
     frames: Callable[[WindowSpec], Mapping[str, Column]] | None = None,
     lookback: int = 0,
     chunks: int | None = None,
@@ -75,6 +77,8 @@ def ordered_scan(
         position: name of the 1-based position column, or None.
         running: output name -> numeric expression; adds the inclusive
             running sum of each expression within the key.
+        carried: output name -> expression; adds its last non-null value
+            within the key, up to and including the row.
         frames: given the window spec (partitioned by key and chunk, ordered
             by ``order``), returns output name -> window expression. Frames
             may reach back at most ``lookback`` rows.
@@ -88,7 +92,8 @@ def ordered_scan(
     key = list(key)
     order = list(order)
     running = dict(running or {})
-    sums = range(len(running))
+    carried = dict(carried or {})
+    sums, lasts = range(len(running)), range(len(carried))
 
     # 1. Chunks: contiguous runs of the rows in key and order.
     ranged = df.repartitionByRange(*([chunks] if chunks else []), *key, *order)
@@ -106,11 +111,16 @@ def ordered_scan(
     before = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
     counted = (
         of_split.groupBy(*key, _CHUNK)
-        .agg(F.count(F.lit(1)).alias(_CNT), *[F.sum(expr).alias(f"__sw_csum_{i}") for i, expr in enumerate(running.values())])
+        .agg(
+            F.count(F.lit(1)).alias(_CNT),
+            *[F.sum(expr).alias(f"__sw_csum_{i}") for i, expr in enumerate(running.values())],
+            *[F.max_by(expr, F.when(expr.isNotNull(), F.struct(*order))).alias(f"__sw_clast_{i}") for i, expr in enumerate(carried.values())],
+        )
         .select(
             *key, _CHUNK, _CNT,
             (F.coalesce(F.sum(_CNT).over(before), F.lit(0)) + F.lit(1)).alias(_START),
             *[F.coalesce(F.sum(f"__sw_csum_{i}").over(before), F.lit(0)).alias(f"__sw_off_{i}") for i in sums],
+            *[F.last(f"__sw_clast_{i}", ignorenulls=True).over(before).alias(f"__sw_held_{i}") for i in lasts],
         )
     )
     if lookback > 0:
@@ -141,14 +151,19 @@ def ordered_scan(
     cols = {_LOCAL_N: F.sum(F.when(own, F.lit(1)).otherwise(F.lit(0))).over(upto)}
     for i, expr in enumerate(running.values()):
         cols[f"__sw_loc_{i}"] = F.sum(F.when(own, expr)).over(upto)
+    for i, expr in enumerate(carried.values()):
+        cols[f"__sw_last_{i}"] = F.last(F.when(own, expr), ignorenulls=True).over(upto)
     if frames is not None:
         cols.update(frames(w))
     out = rows.withColumns(cols).where(own)
-    out = _join_on_key(out, starts.select(*key, _CHUNK, _START, *[f"__sw_off_{i}" for i in sums]), [*key, _CHUNK])
+    kept = [*[f"__sw_off_{i}" for i in sums], *[f"__sw_held_{i}" for i in lasts]]
+    out = _join_on_key(out, starts.select(*key, _CHUNK, _START, *kept), [*key, _CHUNK])
     final = {}
     if position:
         final[position] = (F.coalesce(F.col(_START), F.lit(1)) - F.lit(1) + F.col(_LOCAL_N)).cast("long")
     for i, name in enumerate(running):
         final[name] = F.coalesce(F.col(f"__sw_off_{i}"), F.lit(0)) + F.coalesce(F.col(f"__sw_loc_{i}"), F.lit(0))
-    added = [_HALO, _START, _LOCAL_N, *[f"__sw_{part}_{i}" for part in ("off", "loc") for i in sums]]
+    for i, name in enumerate(carried):
+        final[name] = F.coalesce(F.col(f"__sw_last_{i}"), F.col(f"__sw_held_{i}"))
+    added = [_HALO, _START, _LOCAL_N, *kept, *[f"__sw_loc_{i}" for i in sums], *[f"__sw_last_{i}" for i in lasts]]
     return out.withColumns(final).drop(*added, *([] if keep_chunk else [_CHUNK]))

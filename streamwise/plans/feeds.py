@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from streamwise.functions.time import click_event_time, click_time_problem
 from streamwise.operators import retail as R
 from streamwise.operators.landing import OFFSET_BLOCK, merge_stream, path_exists
-from streamwise.session import new_work_dir
+from streamwise.session import new_work_dir, stored
 from streamwise.sources import sinks
 from streamwise.sources import topics as T
-from streamwise.sources.tables import RECORD_ID, distinct_records, read_table, topic_records
+from streamwise.sources.tables import RECORD_ID, arrival, distinct_records, read_table, topic_records
 from streamwise.streaming.sources import stream_table
 
 TOPIC_COLUMNS = ("record_key", "record_value", "record_ts")
@@ -295,9 +295,9 @@ LANDING_COLUMNS = [
 AUDITED_FEEDS = ("store_purchases", "stock_trades", "ticker_ticks", "click_events", "financial_news", "customer_names", "beer_orders")
 
 
-def _delivered(spark: SparkSession, base_dir: str) -> DataFrame:
+def _delivered(spark: SparkSession, base_dir: str, tables: Sequence[str] = AUDITED_FEEDS) -> DataFrame:
     """One row per delivered offset of every feed, with how often it came."""
-    feeds = [read_table(spark, base_dir, f).select(F.lit(f).alias("feed"), *RECORD_ID, "record_ts") for f in AUDITED_FEEDS]
+    feeds = [read_table(spark, base_dir, f).select(F.lit(f).alias("feed"), *RECORD_ID, "record_ts") for f in tables]
     topics = read_table(spark, base_dir, "topic_log").select(F.concat(F.lit("topic_log/"), "topic").alias("feed"), *RECORD_ID, "record_ts")
     rows = reduce(DataFrame.unionByName, [*feeds, topics])
     return rows.groupBy("feed", *RECORD_ID).agg(F.count("*").alias("rows"), F.max("record_ts").alias("record_ts"))
@@ -318,7 +318,7 @@ def missing_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     Gaps are sought within blocks of offsets and then between the blocks, so no
     task orders a whole partition of a topic.
     """
-    rows = _delivered(spark, base_dir).withColumn("block", F.floor(F.col("record_offset") / F.lit(OFFSET_BLOCK)))
+    rows = _delivered(spark, base_dir, (*AUDITED_FEEDS, "ledger_changes")).withColumn("block", F.floor(F.col("record_offset") / F.lit(OFFSET_BLOCK)))
     within = Window.partitionBy("feed", "part", "block").orderBy("record_offset")
     between = Window.partitionBy("feed", "part").orderBy("block")
     inner = rows.select("feed", "part", F.col("record_offset").alias("last"), F.lead("record_offset").over(within).alias("next"))
@@ -333,6 +333,32 @@ def run_feed_delivery_audit(spark: SparkSession, base_dir: str, out_dir: str) ->
     missing_runs(spark, base_dir).write.mode("overwrite").parquet(f"{out_dir}/missing")
 
 
+LEDGER_VALUES = ("smbl", "sctr", "indsty", "shrs", "shrprc", "cstmrid", "txnts")
+
+
+def _ledger_differences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ledger rows beside the last state that the change feed gave them, where they differ."""
+    ledger = read_table(spark, base_dir, "trade_ledger").select("txn_id", F.struct(*LEDGER_VALUES).alias("held"))
+    feed = read_table(spark, base_dir, "ledger_changes").groupBy("txn_id").agg(F.max_by(F.struct(*LEDGER_VALUES), arrival()).alias("told"))
+    status = F.when(F.col("told").isNull(), "lost").when(F.col("held").isNull(), "unknown").otherwise("outdated")
+    changed = F.when(status == "outdated", F.array_compact(F.array(*[
+        F.when(~F.col(f"held.{c}").eqNullSafe(F.col(f"told.{c}")), F.lit(c)) for c in LEDGER_VALUES]))).otherwise(F.array().cast("array<string>"))
+    both = ledger.join(feed, "txn_id", "full").select("txn_id", "held", status.alias("status"), changed.alias("changed_columns"))
+    return both.where((F.col("status") != "outdated") | (F.size("changed_columns") > 0))
+
+
+def ledger_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trades that the ledger's change feed lost, left outdated or should not hold."""
+    return _ledger_differences(spark, base_dir).select("txn_id", "status", "changed_columns")
+
+
+def run_ledger_reconciliation(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    """Write the differences, and the ledger rows to send again for lost and outdated trades."""
+    found = stored(_ledger_differences(spark, base_dir), "ledger-reconciliation")
+    found.drop("held").write.mode("overwrite").parquet(f"{out_dir}/differences")
+    found.where("status != 'unknown'").select("txn_id", "held.*").write.mode("overwrite").parquet(f"{out_dir}/resend")
+
+
 FILES_PER_MERGE = 1_000
 
 

@@ -209,6 +209,33 @@ def portfolio_valuation(spark: SparkSession, base_dir: str) -> DataFrame:
         value.alias("market_value"), (value + F.col("received") - F.col("paid")).alias("profit"))
 
 
+def trade_execution_quality(spark: SparkSession, base_dir: str, chunks: int | None = None) -> DataFrame:
+    """Every trade's price against the ticker price that stood at that moment, as a deviation in percent.
+
+    The deviation is null where no tick stood yet or its price was 0.
+    """
+    ticks = distinct_records(read_table(spark, base_dir, "ticker_ticks"), ["record_ts", "symbol", "price"], where=_has("symbol"))
+    quoted = M.standing_quotes(trades(spark, base_dir, ["symbol", "share_price", "transaction_timestamp"]), ticks, chunks)
+    price = F.col("quote.price")
+    return quoted.select(
+        "part", "record_offset", "symbol", "event_time", "share_price", price.alias("quote_price"), F.col("quote.record_ts").alias("quote_ts"),
+        ((F.try_divide(F.col("share_price"), price) - 1) * 100).alias("deviation_pct"))
+
+
+def news_trade_impact(spark: SparkSession, base_dir: str, span_seconds: int = 3600, chunks: int | None = None) -> DataFrame:
+    """Shares traded in the industry of every news item before and after it appeared."""
+    news = distinct_records(read_table(spark, base_dir, "financial_news"), ["record_ts", "industry", "headline"], where=_has("industry"))
+    traded = trades(spark, base_dir, ["industry", "shares", "transaction_timestamp"], where=_has("industry"))
+    around = M.shares_around(news, traded, span_seconds, chunks)
+    return news.join(around, ["part", "record_offset"]).select("part", "record_offset", "industry", "headline", "shares_before", "shares_after")
+
+
+def realized_gains(spark: SparkSession, base_dir: str, chunks: int | None = None) -> DataFrame:
+    """The gain of every sale on the purchases it closes, first in, first out, for tax statements."""
+    cols = ["customer_id", "symbol", "shares", "share_price", "purchase", "transaction_timestamp"]
+    return M.closed_positions(trades(spark, base_dir, cols, where=_has("customer_id") & _has("symbol") & (F.col("shares") > 0)), chunks)
+
+
 def customer_names_current(spark: SparkSession, base_dir: str) -> DataFrame:
     """The customer-name changelog as a table of each id's latest name."""
     names = read_table(spark, base_dir, "customer_names")

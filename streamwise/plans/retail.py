@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from streamwise.functions.cards import mask_card
 from streamwise.functions.currency import to_dollars
+from streamwise.operators import customers as C
 from streamwise.operators import retail as R
 from streamwise.sources.tables import distinct_records, read_table
 
@@ -126,3 +127,19 @@ def convert_to_dollars(spark: SparkSession, base_dir: str, rates: Mapping[str, f
     return beer.select(
         "part", "record_offset", "currency", "total_sale", to_dollars("total_sale", "currency", rates).alias("total_dollars")
     )
+
+
+def linked_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers grouped by shared credit cards, for fraud and household review."""
+    return C.linked_customers(read_table(spark, base_dir, "store_purchases"))
+
+
+def customer_value_segments(spark: SparkSession, base_dir: str, chunks: int | None = None) -> DataFrame:
+    """Every customer graded from 1 to 5 by recency, frequency and spend, to target offers."""
+    return C.value_segments(purchases(spark, base_dir, ["customer_id", "purchase_date", "price", "quantity"]), chunks)
+
+
+def department_affinity(spark: SparkSession, base_dir: str, within_seconds: int = 20 * 60) -> DataFrame:
+    """How often customers of one department also buy in another one within some minutes."""
+    rows = purchases(spark, base_dir, ["customer_id", "department", "purchase_date"], where=F.col("department").isNotNull() & F.col("purchase_date").isNotNull())
+    return C.department_affinity(rows, within_seconds)

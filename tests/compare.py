@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "store_purchases", "stock_trades", "ticker_ticks", "click_events", "financial_news", "customer_names",
-    "topic_log", "beer_orders", "trade_ledger", "companies",
+    "topic_log", "beer_orders", "trade_ledger", "companies", "ledger_changes",
 ]
 
 
