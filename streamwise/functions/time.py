@@ -33,7 +33,8 @@ def click_time_problem(ts_struct: Column | str = "timestamp") -> Column:
 
 
 def _click_micros(ts: Column) -> Column:
-    return F.try_add(F.try_multiply(ts["seconds"], F.lit(1_000_000)), F.floor(ts["nanos"] / 1000).cast("long"))
+    # Added up as decimals: at the earliest times the seconds alone don't fit into 64 bits of microseconds.
+    return (ts["seconds"].cast("decimal(20,0)") * 1_000_000 + F.floor(ts["nanos"] / 1000)).try_cast("long")
 
 
 def click_event_time(ts_struct: Column | str = "timestamp") -> Column:

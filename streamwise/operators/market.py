@@ -372,6 +372,38 @@ def shares_around(news: DataFrame, trades: DataFrame, span_seconds: int = 3600,
         (at(0) - at(-1)).cast("long").alias("shares_before"), (at(1) - at(0)).cast("long").alias("shares_after"))
 
 
+def price_bars(trades: DataFrame, bar_seconds: int = 300) -> DataFrame:
+    """Opening, highest, lowest and closing price, shares and average price per symbol and bar of time.
+
+    All values come from sums, extremes and first and last rows, which merge in
+    any order, so a stream may keep them and late trades correct their own bar.
+    """
+    us = bar_seconds * 1_000_000
+    at = trade_event_time()
+    order = F.struct(at.alias("event_time"), *ARRIVAL_ORDER)
+    start = F.timestamp_micros((F.floor(F.unix_micros(at) / us) * us).cast("long"))
+    shares = F.sum(F.col("shares").cast("long"))
+    return trades.where(F.col("symbol").isNotNull()).groupBy("symbol", start.alias("bar_start")).agg(
+        F.min_by("share_price", order).alias("open_price"), F.max("share_price").alias("high_price"),
+        F.min("share_price").alias("low_price"), F.max_by("share_price", order).alias("close_price"), shares.alias("shares"),
+        F.try_divide(F.sum(F.col("share_price") * F.col("shares")), shares).alias("average_price"), F.count("*").alias("trades"))
+
+
+def price_spans(ticks: DataFrame, chunks: int | None = None) -> DataFrame:
+    """Per symbol, each unbroken span of time in which one price stood, from one tick for each moment.
+
+    ``valid_to`` is exclusive and null while the price still stands. A tick that
+    repeats the standing price begins no span.
+    """
+    seen = ordered_scan(ticks.select("symbol", "record_ts", F.struct("price").alias("own")), ["symbol"], ["record_ts"], position=None,
+                        frames=lambda w: {"before": F.lag("own").over(w)}, lookback=1, chunks=chunks)
+    changes = seen.where(~F.col("own").eqNullSafe(F.col("before"))).select(
+        "symbol", F.col("own.price").alias("price"), F.col("record_ts").alias("valid_from"), (-F.unix_micros("record_ts")).alias("back"))
+    # In descending order the row before a change is the one that ends its span.
+    return ordered_scan(changes, ["symbol"], ["back"], position=None, lookback=1, chunks=chunks, frames=lambda w: {
+        "valid_to": F.lag("valid_from").over(w)}).select("symbol", "price", "valid_from", "valid_to")
+
+
 def closed_positions(trades: DataFrame, chunks: int | None = None) -> DataFrame:
     """Pairs of purchase and sale whose shares close each other, oldest first.
 

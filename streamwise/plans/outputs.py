@@ -75,6 +75,19 @@ def run_retail_fan_out(spark: SparkSession, base_dir: str, out_dir: str) -> None
     _publish(retail_fan_out_messages(retail.purchases(spark, base_dir)), out_dir)
 
 
+def loyalty_messages(masked: DataFrame) -> DataFrame:
+    """Masked purchases keyed by customer and purchase patterns, as messages of their topics."""
+    pattern = _pattern_json("item_purchased", "purchase_date", R.purchase_amount())
+    messages = F.array(_message("customer_transactions", F.col("customer_id"), purchase_json()), _message("patterns", F.col("record_key"), pattern))
+    return masked.select("part", "record_offset", F.inline(messages)).select("topic", "part", "record_offset", "record_key", "record_value")
+
+
+def reward_messages(rewards: DataFrame) -> DataFrame:
+    """Reward rows with running totals as messages that keep the record's own key."""
+    value = _reward_json(*map(F.col, ("customer_key", "purchase_total", "current_reward_points", "total_reward_points")))
+    return rewards.select(F.lit("rewards").alias("topic"), "part", "record_offset", "record_key", value.alias("record_value"))
+
+
 def run_loyalty(spark: SparkSession, base_dir: str, out_dir: str) -> None:
     """Patterns and running reward rows (keyed by name) to their outputs.
     Both topics hold the same documents as those of the fan-out, but here the
@@ -132,12 +145,11 @@ def run_click_normalize(spark: SparkSession, base_dir: str, out_dir: str) -> Non
 
 
 def run_customer_names_upsert(spark: SparkSession, base_dir: str, table: str, batch_id: int) -> None:
-    """Upsert the changelog's latest names into a table keyed by customer id
-    (a new version of the table per run; a later record always wins)."""
-    from streamwise.streaming.tables import VersionedTable, latest_by_order
+    """Append the changelog's latest names to a table of names; ``streaming.outputs.current_rows``
+    takes each customer's latest by ``arrival``. A repeated ``batch_id`` replaces its own rows."""
+    from streamwise.streaming.outputs import write_batch
 
-    names = read_names(spark, base_dir)
-    VersionedTable(table, latest_by_order(["customer_id"], "arrival")).write(names, batch_id)
+    write_batch(read_names(spark, base_dir), table, batch_id)
 
 
 def read_names(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from streamwise.functions.cards import mask_card
 from streamwise.functions.currency import to_dollars
 from streamwise.functions.text import upper_text
+from streamwise.functions.time import click_time_problem
 from streamwise.operators import market as M
 from streamwise.operators import retail as R
 from streamwise.sources import topics as T
@@ -324,3 +325,10 @@ def test_department_branches_are_disjoint(spark):
     out = R.branches(purchases(spark, rows), ["coffee", "electronics", "COFFEE"]).collect()
     assert len(out) == len({r.record_offset for r in out}) == 4
     assert {r.record_offset: r.branch for r in out} == {0: 1, 1: 1, 2: 2, 3: 2}
+
+
+def test_earliest_click_time_is_valid(spark):
+    times = [(-9223372036855, 999_999_999), (-9223372036855, 0), (9223372036854, 775_807_999), (9223372036854, 775_808_000)]
+    rows = spark.createDataFrame([((s, n),) for s, n in times], "timestamp struct<seconds:bigint,nanos:int>")
+    got = [r[0] for r in rows.select(click_time_problem()).collect()]
+    assert got == [None, "seconds_out_of_range", None, "seconds_out_of_range"]

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from streamwise.plans import feeds, outputs, retail
-from streamwise.streaming.tables import VersionedTable, latest_by_order
+from streamwise.streaming.outputs import current_rows
 from tests.compare import diff, rows_of_spark
 
 
@@ -58,5 +58,5 @@ def test_customer_name_upsert(spark, scratch, odd_dir):
     table = os.path.join(scratch, "names")
     outputs.run_customer_names_upsert(spark, odd_dir, table, 0)
     outputs.run_customer_names_upsert(spark, odd_dir, table, 1)
-    got = VersionedTable(table, latest_by_order(["customer_id"], "arrival")).read(spark)
+    got = current_rows(spark, table, ["customer_id"], "arrival")
     assert got.count() == got.select("customer_id").distinct().count()
