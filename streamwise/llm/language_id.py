@@ -9,7 +9,6 @@ the languages' shares of all texts calibrate the probabilities.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +22,6 @@ from streamwise.llm.tables import documents
 
 UNKNOWN = "und"
 SAMPLE = 4_000  # labelled documents that the weights are fitted on
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _lowered(text: str) -> np.ndarray:
@@ -69,7 +67,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; ``und`` and 0 for texts without letters."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         x = _lowered(text) * self.idf
         chances = _softmax((x @ self.weights[:-1] / np.linalg.norm(x) + self.weights[-1]) / self.temperature + self.shifts)
