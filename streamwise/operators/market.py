@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from streamwise.functions.time import trade_event_time
 from streamwise.operators.ordered import CHUNK_COLUMN, ordered_scan
+from streamwise.session import stored
 from streamwise.sources.tables import ARRIVAL_ORDER, arrival
 
 TOP_K = 5
@@ -404,6 +405,31 @@ def price_spans(ticks: DataFrame, chunks: int | None = None) -> DataFrame:
         "valid_to": F.lag("valid_from").over(w)}).select("symbol", "price", "valid_from", "valid_to")
 
 
+def return_correlations(ticks: DataFrame) -> DataFrame:
+    """How closely the hourly returns of every two symbols move together.
+
+    Ticks first come down to the last one of each symbol and hour, which stands
+    until the next. So all later steps depend on hours and symbols, not on ticks.
+    A return needs a price at its hour and one at the hour before that is not 0.
+    ``correlation`` is null where one of the two returns never changes.
+    """
+    hour = F.ceil(F.unix_micros("record_ts") / 3_600_000_000)
+    last = F.floor(F.unix_micros("record_ts") / 3_600_000_000)
+    end = ticks.agg(F.max(last)).first()[0]
+    known = ticks.where(F.col("symbol").isNotNull()).groupBy("symbol", hour.alias("hour")).agg(F.max_by("price", arrival()).alias("price"))
+    in_time = Window.partitionBy("symbol").orderBy("hour")
+    until = F.coalesce(F.lead("hour").over(in_time) - 1, F.lit(end))
+    filled = known.where(F.col("hour") <= F.lit(end)).withColumn("until", until).select(
+        "symbol", "price", F.explode(F.sequence("hour", "until")).alias("hour"))
+    change = F.try_divide(F.col("price"), F.lag("price").over(in_time)) - 1
+    returns = stored(filled.select("symbol", "hour", change.alias("change")).where("change is not null"), "returns")
+    a, b = (returns.select("hour", F.col("symbol").alias(f"symbol_{x}"), F.col("change").alias(x)) for x in "ab")
+    varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    together = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    return a.join(b, "hour").where("symbol_a < symbol_b").groupBy("symbol_a", "symbol_b").agg(
+        F.count("*").alias("hours"), F.when(varies, together).alias("correlation"))
+
+
 def closed_positions(trades: DataFrame, chunks: int | None = None) -> DataFrame:
     """Pairs of purchase and sale whose shares close each other, oldest first.
 

@@ -236,6 +236,11 @@ def realized_gains(spark: SparkSession, base_dir: str, chunks: int | None = None
     return M.closed_positions(trades(spark, base_dir, cols, where=_has("customer_id") & _has("symbol") & (F.col("shares") > 0)), chunks)
 
 
+def stock_return_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Correlation of hourly returns of every two stocks, to judge how well a portfolio spreads its risk."""
+    return M.return_correlations(read_table(spark, base_dir, "ticker_ticks").select(*ARRIVAL_ORDER, "symbol", "price"))
+
+
 def customer_names_current(spark: SparkSession, base_dir: str) -> DataFrame:
     """The customer-name changelog as a table of each id's latest name."""
     names = read_table(spark, base_dir, "customer_names")

@@ -143,3 +143,8 @@ def department_affinity(spark: SparkSession, base_dir: str, within_seconds: int
     """How often customers of one department also buy in another one within some minutes."""
     rows = purchases(spark, base_dir, ["customer_id", "department", "purchase_date"], where=F.col("department").isNotNull() & F.col("purchase_date").isNotNull())
     return C.department_affinity(rows, within_seconds)
+
+
+def item_recommendations(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Items that every customer may want next, by what buyers of the same items also buy."""
+    return C.recommended_items(read_table(spark, base_dir, "store_purchases"), k)
