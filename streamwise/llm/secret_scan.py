@@ -1,18 +1,24 @@
 """Secrets in texts: known patterns and strings that pass tests of randomness.
 
 Known patterns are assignments to password-like names, access keys and long
-hexadecimal strings. Any other run of code-like characters is tried by a
-battery of tests against the encoding that its characters suggest: a
-chi-squared test of uniform symbols, a runs test around the median and a test
-of serial correlation. Natural words fail them. Within each class of lengths,
-the step-up rule for false discoveries decides which strings are rejected as
-not random, and what remains is reported.
+hexadecimal strings. Any other run of 16 or more code-like characters is tried
+from both sides. A battery of tests asks whether it can be random symbols of
+the encoding that its characters suggest: a chi-squared test of uniform
+symbols, a runs test around the median and a test of serial correlation. Then
+its repeated symbols and its changes between digits, capitals and small letters
+are compared with those of ordinary names and words, which repeat more and
+change less. Within each class of lengths, the step-up rule for false
+discoveries decides which strings are too unusual for a name, so that it bounds
+the share of ordinary strings among those reported. Short keys, and keys in one
+kind of letters, often look no different from names and are left alone then.
 
 Everything runs on built-in functions. Offsets count code points.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,11 +30,17 @@ from streamwise.llm.tables import documents, keep
 ASSIGN = ("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12)
 ACCESS = ("access", r"AKIA[A-Z0-9]{14,}", 0, 18)
 HEX = ("hex", r"[0-9a-f]{16,}", 0, 16)
-CODE_LIKE = ("random", r"[A-Za-z0-9+/_-]{24,}", 0, 24)
+CODE_LIKE = ("random", r"[A-Za-z0-9+/_-]{16,}", 0, 16)
 KINDS = (ASSIGN, ACCESS, HEX, CODE_LIKE)
 
 FALSE_DISCOVERIES = 0.05
-P_BINS = 1000
+NOT_RANDOM = 0.001  # random strings are less regular than this so rarely
+# Ordinary names and words: the chance that two of their symbols are equal, that
+# three are (beyond the square of the former), and that the kind of symbol changes
+# from one to the next. A capital before a small letter begins a word and is no change.
+EQUAL_PAIR, EQUAL_THREE, CHANGE = 0.055, 0.001, 0.15
+KIND_CHANGE = "(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])|(?<=[a-z])(?=[A-Z])"
+BINS_PER_TENFOLD, MOST_BINS = 20, 400
 
 
 def _spans(text: Column, kind: tuple[str, str, int, int]) -> Column:
@@ -58,11 +70,13 @@ def _spans(text: Column, kind: tuple[str, str, int, int]) -> Column:
 
 
 def _alphabet_size(value: Column) -> Column:
-    """Symbols of the encoding that a string seems to use; null for words and plain numbers."""
-    return (F.when(~value.rlike("[0-9]") | ~value.rlike("[A-Za-z]"), None)
+    """Symbols of the encoding that a string seems to use."""
+    return (F.when(value.rlike("^[0-9]+$"), 10)
             .when(value.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 16)
+            .when(value.rlike("^([a-z]+|[A-Z]+)$"), 26)
             .when(value.rlike("^[A-Z2-7]+$"), 32)
             .when(value.rlike("^([0-9a-z]+|[0-9A-Z]+)$"), 36)
+            .when(value.rlike("^[A-Za-z]+$"), 52)
             .when(value.rlike("^[0-9A-Za-z]+$"), 62)
             .otherwise(64))
 
@@ -72,51 +86,82 @@ def _upper_tail(z: Column) -> Column:
     return 1 / (1 + F.exp(F.least(1.5976 * z + 0.07056 * z * z * z, F.lit(700.0))))
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where the value is computed once instead of at each element that a lambda visits."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _squares(codes: Column) -> Column:
+    """Sum of the squared numbers of times that each symbol occurs."""
+    return F.aggregate(F.array_distinct(codes), F.lit(0.0), lambda s, c: s + F.pow(F.size(F.filter(codes, lambda x: x == c)), F.lit(2.0)))
+
+
 def _randomness(codes: Column, size: Column) -> Column:
     """Chance of symbols at least as irregular as ``codes``, if they were random.
 
     Three tests share the level, hence three times the smallest chance.
     """
     n = F.size(codes).cast("double")
-    repeats = F.aggregate(F.array_distinct(codes), F.lit(0.0), lambda s, c: s + F.pow(F.size(F.filter(codes, lambda x: x == c)), F.lit(2.0)))
     free = (size - 1).cast("double")
     # The cube root of a chi-squared value over its degrees of freedom is close to normal.
-    chi = F.cbrt(F.greatest(repeats * size / n - n, F.lit(0.0)) / free)
+    chi = F.cbrt(F.greatest(_squares(codes) * size / n - n, F.lit(0.0)) / free)
     uniform = _upper_tail((chi - (1 - 2 / (9 * free))) / F.sqrt(2 / (9 * free)))
 
     pairs = F.zip_with(F.slice(codes, F.lit(1), F.size(codes) - 1), F.slice(codes, F.lit(2), F.size(codes) - 1),
                        lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-    median = F.element_at(F.array_sort(codes), F.floor(n / 2).cast("int") + 1)
-    above = F.size(F.filter(codes, lambda x: x >= median)).cast("double")
-    runs = 1 + F.size(F.filter(pairs, lambda p: (p["a"] >= median) != (p["b"] >= median)))
-    product = 2 * above * (n - above)
-    expected = product / n + 1
-    variance = F.greatest(product * (product - n) / (n * n * (n - 1)), F.lit(1e-9))
-    regular = 2 * _upper_tail(F.abs(runs - expected) / F.sqrt(variance))
-
-    mean = F.aggregate(codes, F.lit(0.0), lambda s, x: s + x) / n
-    spread = F.greatest(F.aggregate(codes, F.lit(0.0), lambda s, x: s + (x - mean) * (x - mean)), F.lit(1e-9))
-    serial = F.aggregate(pairs, F.lit(0.0), lambda s, p: s + (p["a"] - mean) * (p["b"] - mean)) / spread
-    correlated = 2 * _upper_tail(F.abs(serial + 1 / n) * F.sqrt(n))
+
+    def irregular(median: Column) -> Column:
+        above = F.size(F.filter(codes, lambda x: x >= median)).cast("double")
+        runs = 1 + F.size(F.filter(pairs, lambda p: (p["a"] >= median) != (p["b"] >= median)))
+        product = 2 * above * (n - above)
+        variance = F.greatest(product * (product - n) / (n * n * (n - 1)), F.lit(1e-9))
+        return 2 * _upper_tail(F.abs(runs - product / n - 1) / F.sqrt(variance))
+
+    def uncorrelated(mean: Column) -> Column:
+        spread = F.greatest(F.aggregate(codes, F.lit(0.0), lambda s, x: s + (x - mean) * (x - mean)), F.lit(1e-9))
+        serial = F.aggregate(pairs, F.lit(0.0), lambda s, p: s + (p["a"] - mean) * (p["b"] - mean)) / spread
+        return 2 * _upper_tail(F.abs(serial + 1 / n) * F.sqrt(n))
+
+    regular = _with(F.element_at(F.array_sort(codes), F.floor(n / 2).cast("int") + 1), irregular)
+    correlated = _with(F.aggregate(codes, F.lit(0.0), lambda s, x: s + x) / n, uncorrelated)
     return F.least(F.lit(1.0), 3 * F.least(uniform, regular, correlated))
 
 
+def _ordinariness(value: Column, codes: Column) -> Column:
+    """Chance that an ordinary name repeats symbols as rarely and changes their kind as often as ``value``."""
+    n = F.length(value).cast("double")
+    pairs = n * (n - 1) / 2
+    spread = F.sqrt(pairs * EQUAL_PAIR * (1 - EQUAL_PAIR) + n * (n - 1) * (n - 2) * EQUAL_THREE)
+    varied = _upper_tail((pairs * EQUAL_PAIR - (_squares(codes) - n) / 2 - 0.5) / spread)
+
+    # Separators join words and say nothing about them.
+    bare = F.regexp_replace(value, "[+/_-]", "")
+    steps = F.greatest(F.length(bare) - 1, F.lit(1)).cast("double")
+    share = F.greatest(F.regexp_count(bare, F.lit(KIND_CHANGE)) - 0.5, F.lit(0.0)) / steps
+    # The signed root of the deviance of a binomial count is close to normal.
+    deviance = F.when(share > CHANGE, share * F.log(share / CHANGE) + (1 - share) * F.log((1 - share) / (1 - CHANGE))).otherwise(0.0)
+    mixed = F.when(share > CHANGE, _upper_tail(F.sqrt(2 * steps * deviance))).otherwise(1.0)
+    # The product of two independent chances, as a chance of its own.
+    both = F.greatest(varied * mixed, F.lit(1e-300))
+    return F.least(F.lit(1.0), both * (1 - F.log(both)))
+
+
 def _length_class(value: Column) -> Column:
     return F.floor(F.log2(F.length(value).cast("double"))).cast("int")
 
 
-def _rejection_levels(tried: DataFrame) -> DataFrame:
-    """Per length class, the bin of chances up to which strings are not random.
+def _discovery_levels(tried: DataFrame) -> DataFrame:
+    """Per length class, the lowest bin from which on strings are no ordinary ones.
 
-    The step-up rule over binned chances: the largest level p with
-    p <= FALSE_DISCOVERIES x (strings up to p) / (strings).
+    The step-up rule over chances binned by their logarithm: the largest level
+    p with p <= FALSE_DISCOVERIES x (strings up to p) / (strings).
     """
     bins = tried.groupBy("length_class", "bin").agg(F.count("*").alias("n"))
-    upto = Window.partitionBy("length_class").orderBy("bin")
+    upto = Window.partitionBy("length_class").orderBy(F.desc("bin"))
     whole = Window.partitionBy("length_class")
     ranked = bins.withColumn("below", F.sum("n").over(upto)).withColumn("all", F.sum("n").over(whole))
-    held = (F.col("bin") + 1) / P_BINS <= FALSE_DISCOVERIES * F.col("below") / F.col("all")
-    return ranked.where(held).groupBy("length_class").agg(F.max("bin").alias("level"))
+    held = F.pow(F.lit(10.0), -F.col("bin") / BINS_PER_TENFOLD) <= FALSE_DISCOVERIES * F.col("below") / F.col("all")
+    return ranked.where(held).groupBy("length_class").agg(F.min("bin").alias("level"))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -129,20 +174,22 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     known = F.concat(*[_spans(text, k) for k in (ASSIGN, ACCESS, HEX)])
     rows = docs.drop("found", "known", "tried").withColumn("known", known).withColumn("tried", _spans(text, CODE_LIKE)).drop("text")
-    free = F.filter("tried", lambda t: _alphabet_size(t["value"]).isNotNull() & ~F.exists(
+    free = F.filter("tried", lambda t: ~F.exists(
         F.col("known"), lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"])))
 
     def judged(t: Column) -> Column:
-        codes = F.transform(F.split(t["value"], ""), lambda c: F.ascii(c))
-        chance = _randomness(codes, _alphabet_size(t["value"]))
-        return F.struct(t.alias("span"), _length_class(t["value"]).alias("length_class"),
-                        F.least(F.floor(chance * P_BINS), F.lit(P_BINS - 1)).cast("int").alias("bin"))
+        def judge(codes: Column) -> Column:
+            bin_of = F.floor(-F.log10(_ordinariness(t["value"], codes)) * BINS_PER_TENFOLD)
+            return F.struct(t.alias("span"), _length_class(t["value"]).alias("length_class"), F.least(bin_of, F.lit(MOST_BINS)).cast("int").alias("bin"),
+                            (_randomness(codes, _alphabet_size(t["value"])) > NOT_RANDOM).alias("random"))
+
+        return _with(F.transform(F.split(t["value"], ""), lambda c: F.ascii(c)), judge)
 
     rows = keep(rows.withColumn("tried", free).withColumn("tried", F.transform("tried", judged)), "secrets")
-    levels = _rejection_levels(rows.select(F.explode("tried").alias("t")).select("t.length_class", "t.bin"))
+    levels = _discovery_levels(rows.select(F.explode("tried").alias("t")).select("t.length_class", "t.bin"))
     # A row per power of two that a length can lie in.
     limits = levels.agg(F.map_from_entries(F.collect_list(F.struct("length_class", "level"))).alias("levels"))
-    random = F.filter("tried", lambda t: t["bin"] > F.coalesce(F.element_at(F.col("levels"), t["length_class"]), F.lit(-1)))
+    random = F.filter("tried", lambda t: t["random"] & (t["bin"] >= F.element_at(F.col("levels"), t["length_class"])))
     found = F.array_sort(F.concat("known", F.transform(random, lambda t: t["span"])))
     return rows.join(F.broadcast(limits)).withColumn("found", found).drop("known", "tried", "levels")
 

@@ -66,3 +66,26 @@ def test_numerals_are_no_letters(spark):
     odd = spark.createDataFrame([(1, "½ ²³ ② 12 _"), (2, "½ the cat")], "doc_id long, text string")
     found = {r["doc_id"]: r["lang_pred"] for r in language_id.identify_languages(odd, language_id.train_language_model(train)).collect()}
     assert found == {1: "und", 2: "en"}
+
+
+def test_random_keys_among_ordinary_names(spark):
+    # Made-up keys and names.
+    pick = random.Random(12)
+    words = "python dev usr local include user account http server config value index table read write backup image release order the next".split()
+    symbols = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+
+    def name():
+        own = [pick.choice(words) for _ in range(pick.randrange(4, 9))]
+        own[pick.randrange(len(own))] += pick.choice(["", "", "2", "64", "2024"])
+        style = pick.randrange(4)
+        return "".join(w.capitalize() for w in own) if style == 0 else ("/", "_", "-")[style - 1].join(own)
+
+    names = {n for n in (name() for _ in range(1500)) if len(n) >= 16} | {"python3-dev/usr/local/include", "4390698575873170", "2024-01-15T10-22-33", "a" * 5000}
+    keys = {"".join(pick.choice(symbols) for _ in range(n)): n for n in (16, 20, 24, 32, 43, 64) for _ in range(40)}
+    rows = [(i, f"see {t} there") for i, t in enumerate(sorted(names) + sorted(keys))] + [(-1, None), (-2, ""), (0, "again"), (7, "see " + "".join(pick.choices(symbols, k=300_000)))]
+    docs = spark.createDataFrame([(*r, "clash", "clash") for r in rows], "doc_id long, text string, found string, tried string").repartition(3)
+    found = [s["value"] for r in secret_scan.find_secrets(docs).collect() for s in r["found"] if s["order"] == 3]
+    wrong = [f for f in found if f in names]
+    assert len(wrong) <= secret_scan.FALSE_DISCOVERIES * len(found), wrong
+    recall = {n: sum(f in keys and keys[f] == n for f in found) / 40 for n in (16, 20, 24, 32, 43, 64)}
+    assert min(recall[n] for n in (32, 43, 64)) >= 0.9 and recall[24] >= 0.7, recall
