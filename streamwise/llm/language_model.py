@@ -215,9 +215,11 @@ class Pairs:
         del before, pairs
         self.known = known
         hashes = np.append(chunk.words, START)
-        self.context = hashes[self.first]
+        context = hashes[self.first]
+        # First words within a bucket are told apart by their last 48 bits.
+        self.context = context & np.uint64((1 << 48) - 1)
         self.common = model.is_common(known[self.first]) | (self.first == len(chunk.words))
-        owner = _bucket(np.where(self.common, hashes[self.second], self.context), buckets)
+        owner = _bucket(np.where(self.common, hashes[self.second], context), buckets)
         self.order = np.argsort(owner, kind="stable")
         self.owner = owner[self.order]
         self.word = hashes[self.second]
@@ -248,7 +250,7 @@ def _count_pairs(pieces: pa.Table, model: WordModel) -> pa.Table:
     for r, own, n in zip(rows, contexts, runs):
         size = int(n.sum())
         answers.append({"step": 2, "chunk": r["chunk"], "bucket": r["bucket"], "counts": pack(totals[inverse[end:end + size]].astype(np.uint64)),
-                        "contexts": pack(stats[np.searchsorted(names, own)].astype(np.float32).T.reshape(-1))})
+                        "contexts": pack(stats[np.searchsorted(names, own)].T.reshape(-1))})
         end += size
     common = np.unique(np.concatenate([c[unpack(r["common"], np.uint8) > 0] for r, c in zip(rows, contexts)]))
     for name, values in zip(common.view(np.int64).tolist(), stats[np.searchsorted(names, common)].tolist()):
@@ -263,7 +265,7 @@ def _pair_chances(pairs: Pairs, answers: list[dict], model: WordModel, discounts
     given = {a["bucket"]: a for a in answers if a["step"] == 2}
     for bucket, own, begins in pairs.slices():
         counts[own] = unpack(given[bucket]["counts"], np.uint64)
-        stats = unpack(given[bucket]["contexts"], np.float32).reshape(CUTOFF + 1, -1).T
+        stats = unpack(given[bucket]["contexts"], np.float64).reshape(CUTOFF + 1, -1).T
         runs = np.diff(np.append(begins, len(own)))
         off[own], followed[own] = np.repeat(discounts.left(stats), runs), np.repeat(stats[:, -1], runs)
     if common:

@@ -3,7 +3,7 @@
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -46,6 +46,59 @@ def test_base_scores_of_the_word_model(spark):
         assert (found[i]["n_tokens"], found[i]["n_known"], found[i]["train_tokens"]) == (len(own), sum(counts[w] > 0 for w in own), total)
 
 
+def discounts_of(counts):
+    """What is left of counts 1 to 5 by Good-Turing, by way of Katz; half a count is taken off where that fails."""
+    n = Counter(counts)
+    excess = 6 * n[6] / n[1] if n[1] else 1
+    found = {r: ((r + 1) * n[r + 1] / (r * n[r]) - excess) / (1 - excess) if n[r] and excess < 1 else 0 for r in range(1, 6)}
+    return {r: d if 0 < d < 1 else 1 - 0.5 / r for r, d in found.items()}
+
+
+class PlainBackoff:
+    """Word pairs with backoff to words, one text after the other."""
+
+    def __init__(self, texts):
+        self.words, self.after, self.chances = Counter(w for t in texts for w in t), defaultdict(Counter), {}
+        for text in texts:
+            for u, v in zip(["start", *text], text):
+                self.after[u][v] += 1
+        self.pair_left = discounts_of([c for own in self.after.values() for c in own.values()])
+        left, total = discounts_of(self.words.values()), sum(self.words.values())
+        kept = {w: left.get(c, 1) * c / total for w, c in self.words.items()}
+        self.unknown = max(1 - sum(kept.values()), 1 / (total + 1))
+        self.alone = {w: (1 - self.unknown) * k / sum(kept.values()) for w, k in kept.items()}
+
+    def follow(self, u):
+        """Chances of seen followers, and what the chance of any other word is multiplied by."""
+        if u not in self.chances:
+            own = self.after.get(u, {})
+            total = sum(own.values())
+            kept = {v: self.pair_left.get(c, 1) * c / total for v, c in own.items()}
+            free = max(1 - sum(kept.values()), 1 / (total + 1))
+            self.chances[u] = {v: (1 - free) * k / sum(kept.values()) for v, k in kept.items()}, free / (1 - sum(self.alone[v] for v in own))
+        return self.chances[u]
+
+    def chance(self, v, u):
+        seen, weight = self.follow(u)
+        return seen[v] if v in seen else weight * self.alone.get(v, self.unknown)
+
+
+def test_backoff_scores_of_the_word_model(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "OWNED_TOKENS", 3_000)  # several partitions of counts
+    pick = random.Random(9)
+    texts = [" ".join(f"w{int(pick.paretovariate(0.6)) % 4000}" for _ in range(pick.randrange(120))) for _ in range(250)] + [None, "", "never seen w1", "w1 w2 w1 w2"]
+    texts += texts[:20]
+    held = [i % 7 == 2 for i in range(len(texts))]
+    tokens = [[*(t or "").split(), "end"] for t in texts]
+    model = PlainBackoff([own for own, out in zip(tokens, held) if not out])
+    for u in ["start", "w1", "w2", *list(model.after)[:300:10]]:
+        assert math.isclose(sum(model.chance(v, u) for v in [*model.words, "unknown"]), 1, abs_tol=1e-9)
+    docs = spark.createDataFrame([(i, t, h) for i, (t, h) in enumerate(zip(texts, held))], "doc_id long, text string, held_out boolean")
+    found = {r["doc_id"]: r["score"] for r in language_model.score_texts(docs.repartition(4)).collect()}
+    for i, own in enumerate(tokens):
+        assert math.isclose(found[i], sum(math.log10(model.chance(v, u)) for u, v in zip(["start", *own], own)), rel_tol=1e-9), i
+
+
 def test_known_patterns_of_secrets(spark):
     # Made-up strings that look like credentials or nearly so.
     pick = random.Random(6)
