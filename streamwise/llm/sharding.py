@@ -4,8 +4,9 @@ The tree splits a node along its widest dimension at the weighted median (or
 the quantile that fits an odd number of shards) until every leaf holds the
 bytes of one shard. A cut is found from histograms: each pass adds up the
 bytes of at most ``BINS`` value ranges per node and looks closer at the range
-in which the cut lies. Only these histograms reach the driver; their size
-depends on the number of shards, not on the data.
+in which the cut lies. Only that one range per node reaches the driver, so what
+it holds depends on the number of shards alone. The rows are written anew after
+each level of the tree, and no pass repeats the levels above it.
 
 Rows with equal values are told apart by a hash of the text and then by one of
 the row's id, so copies of a text share a shard unless a cut must divide them.
@@ -45,21 +46,22 @@ def _find_cuts(rows: DataFrame, dims: list[str], nodes: dict[int, dict], toleran
     searched = {n: x | {"done": ()} for n, x in nodes.items()}
     cuts: dict[int, tuple] = {}
     while searched:
-        table = _small_table(rows, "shard, dim, level, low, high, first, second", [
-            (n, x["dim"], len(x["done"]), x["low"], x["high"], *(*x["done"], 0, 0)[:2]) for n, x in searched.items()])
+        table = _small_table(rows, "shard, want, dim, level, low, high, first, second", [
+            (n, x["want"], x["dim"], len(x["done"]), x["low"], x["high"], *(*x["done"], 0, 0)[:2]) for n, x in searched.items()])
         level = F.col("level")
         at = rows.join(table, "shard").withColumn("v", _key(dims, level)).where(
             F.col("v").between(F.col("low"), F.col("high"))
             & ((level < 1) | (_key(dims, F.lit(0)) == F.col("first")))
             & ((level < 2) | (F.col("text_key") == F.col("second"))))
         width = F.col("high") - F.col("low") + 1
-        found = at.groupBy("shard", F.floor((F.col("v") - F.col("low")) * BINS / width).alias("bin")).agg(
-            F.sum("size").alias("bytes"), F.min("v").alias("low"), F.max("v").alias("high")).collect()
-        for n, x in list(searched.items()):
-            for r in sorted((r for r in found if r["shard"] == n), key=lambda r: r["bin"]):
-                if r["bytes"] >= x["want"]:
-                    break
-                x["want"] -= r["bytes"]
+        bins = at.groupBy("shard", "want", F.floor((F.col("v") - F.col("low")) * BINS / width).alias("bin")).agg(
+            F.sum("size").alias("bytes"), F.min("v").alias("low"), F.max("v").alias("high"))
+        upto = bins.withColumn("before", F.sum("bytes").over(Window.partitionBy("shard").orderBy("bin")) - F.col("bytes"))
+        crossed = upto.where("before + bytes >= want").groupBy("shard").agg(F.min(F.struct("bin", "before", "bytes", "low", "high")).alias("at"))
+        for r in crossed.select("shard", "at.*").collect():
+            n = r["shard"]
+            x = searched[n]
+            x["want"] -= r["before"]
             resolved = r["low"] == r["high"]
             if r["bytes"] <= tolerance or resolved and len(x["done"]) == 2:
                 # Small enough to stay whole, on the side that it unbalances less.
@@ -91,7 +93,7 @@ def assign_shards(rows: DataFrame, shards: int, dims: list[str], tolerance: floa
             spread = spread or [max(1, w) for w in widths]
             if (k := counts[r["shard"]]) > 1:
                 dim = max(range(len(dims)), key=lambda i: widths[i] / spread[i])
-                nodes[r["shard"]] = {"dim": dim, "want": r["bytes"] * (k // 2) / k, "one": r["bytes"] / k,
+                nodes[r["shard"]] = {"dim": dim, "want": r["bytes"] * (k // 2) // k, "one": r["bytes"] / k,
                                      "low": r[f"min_{dims[dim]}"], "high": r[f"max_{dims[dim]}"]}
         if not nodes:
             break
@@ -101,8 +103,8 @@ def assign_shards(rows: DataFrame, shards: int, dims: list[str], tolerance: floa
         value, text, row = _key(dims, F.lit(0)), F.col("text_key"), F.col("row_key")
         after = (value > F.col("first")) | (value == F.col("first")) & (
             (text > F.col("second")) | (text == F.col("second")) & (row > F.col("third")))
-        rows = rows.join(table, "shard", "left").withColumn(
-            "shard", F.when(after, F.col("right")).otherwise(F.col("shard"))).drop("dim", "right", "first", "second", "third")
+        rows = keep(rows.join(table, "shard", "left").withColumn(
+            "shard", F.when(after, F.col("right")).otherwise(F.col("shard"))).drop("dim", "right", "first", "second", "third"), "shards")
         counts = {m: c for n, k in counts.items() for m, c in (((n, k // 2), (n + k // 2, k - k // 2)) if k > 1 else ((n, 1),))}
     return rows.withColumn("shard", F.col("shard").cast("int"))
 
@@ -126,23 +128,26 @@ def shard_documents(docs: DataFrame, shards: int | None = None, target_bytes: in
     """Shard and slot per document: doc_id, size, text_crc32, shard, slot.
 
     The size is the text's UTF-8 bytes (null: none) plus 16. The tree's
-    dimensions are the language, by its first four letters, and the text's
-    checksum: shards hold few languages and a random mix within each. Without
-    ``shards``, there are as many as hold ``target_bytes`` each.
+    dimensions are the size on a logarithmic scale and, where ``docs`` has them,
+    the language and the source by their hashes: a shard holds few languages and
+    sources and texts of similar length. Null is a language or source of its own.
+    Without ``shards``, there are as many as hold ``target_bytes`` each.
     """
     text = F.coalesce("text", F.lit(""))
-    letters = F.rpad(F.hex(F.encode(F.coalesce(F.substring("lang", 1, 4), F.lit("")), "UTF-8")), 8, "0")
+    labels = {f"{name}_place": F.shiftrightunsigned(F.xxhash64(name), 32) for name in ("lang", "source") if name in docs.columns}
+    size = (F.octet_length(text) + 16).cast("long")
     rows = keep(docs.select(
         "doc_id",
-        (F.octet_length(text) + 16).cast("long").alias("size"),
+        size.alias("size"),
         F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
-        F.conv(F.substring(letters, 1, 8), 16, 10).cast("long").alias("language"),
+        *[place.alias(name) for name, place in labels.items()],
+        F.floor(F.log2(size.cast("double")) * (1 << 26)).alias("scale"),
         F.shiftrightunsigned(F.xxhash64(text), 32).alias("text_key"),
         F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("row")), 32).alias("row_key"),
     ), "shards")
     if shards is None:
         shards = max(1, -(-(rows.agg(F.sum("size")).first()[0] or 0) // target_bytes))
-    return number_slots(assign_shards(rows, shards, ["language", "text_crc32"])).select(
+    return number_slots(assign_shards(rows, shards, [*labels, "scale"])).select(
         "doc_id", "size", "text_crc32", "shard", "slot")
 
 
