@@ -2,16 +2,20 @@
 properties on generated rows."""
 
 import datetime as dt
+import math
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from streamwise.functions.cards import mask_card
+from streamwise.operators.customers import recommended_items
 from streamwise.operators.joins import interval_join
 from streamwise.plans import feeds
 from streamwise.sources import topics as T
 from streamwise.sources.tables import read_table
+from tests.rows import purchase, purchases
 
 
 def test_upper_casing_matches_python_on_the_whole_topic(spark, odd_dir):
@@ -79,3 +83,24 @@ def test_interval_join_matches_nested_loop(spark):
     rdf = spark.createDataFrame(right, "rid string, rk string, rt timestamp")
     got = sorted((r.lid, r.rid) for r in interval_join(ldf, rdf, "lk", "rk", "lt", "rt", within).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("common_items", [1, 6, 1000])
+def test_recommendations_equal_brute_force_however_few_items_are_common(spark, common_items):
+    rng = random.Random(11)
+    # Made-up baskets: some popular items, many that one or two customers buy, and one customer who buys most.
+    baskets = {f"c{i}": {f"i{int(rng.random() ** 3 * 40):02d}" for _ in range(rng.randint(1, 8))} for i in range(40)}
+    baskets["c0"] = {f"i{i:02d}" for i in range(25)}
+    buyers = {}
+    for customer, items in baskets.items():
+        for item in items:
+            buyers.setdefault(item, set()).add(customer)
+    want = set()
+    for customer, items in baskets.items():
+        scores = {j: sum(len(buyers[i] & buyers[j]) / math.sqrt(len(buyers[i]) * len(buyers[j])) for i in sorted(items))
+                  for j in buyers.keys() - items}
+        best = sorted((-round(s, 6), j) for j, s in scores.items() if s > 0)[:5]
+        want |= {(customer, rank, item, -s) for rank, (s, item) in enumerate(best, 1)}
+    rows = [purchase(n, customer_id=c, item_purchased=i) for n, (c, i) in enumerate((c, i) for c in baskets for i in sorted(baskets[c]))]
+    got = {(r["customer_id"], r["rank"], r["item"], round(r["score"], 6)) for r in recommended_items(purchases(spark, rows), 5, common_items).collect()}
+    assert got == want
