@@ -1,7 +1,10 @@
 """Worked examples of each operator's rules, on small hand-made rows."""
 
 import datetime as dt
+import glob
+import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +14,8 @@ from streamwise.functions.text import upper_text
 from streamwise.functions.time import click_time_problem
 from streamwise.operators import market as M
 from streamwise.operators import retail as R
+from streamwise.operators.joins import interval_anti_join, interval_join
+from streamwise.session import apply_recommended_conf
 from streamwise.sources import topics as T
 from tests.rows import at, purchase, purchases, trade, trades
 
@@ -332,3 +337,32 @@ def test_earliest_click_time_is_valid(spark):
     rows = spark.createDataFrame([((s, n),) for s, n in times], "timestamp struct<seconds:bigint,nanos:int>")
     got = [r[0] for r in rows.select(click_time_problem()).collect()]
     assert got == [None, "seconds_out_of_range", None, "seconds_out_of_range"]
+
+
+@pytest.mark.parametrize("within", [0, 1, 1200])
+def test_interval_anti_join_keeps_what_interval_join_leaves(spark, within):
+    rng = random.Random(5)
+    times = [None, *[at(seconds=s) for s in (0, 1, 2, 1199, 1200, 1201, 2400, 2401, 3600, 5000)]]
+
+    def side(p: str):
+        rows = [(i, rng.choice(["a", "b", None]), rng.choice(times)) for i in range(25)]
+        return spark.createDataFrame(rows, f"{p}_id int, {p}_key string, {p}_time timestamp")
+
+    left, right = side("l"), side("r")
+    on = ("l_key", "r_key", "l_time", "r_time", within)
+    paired = {r.l_id for r in interval_join(left, right, *on).collect()}
+    alone = [r.l_id for r in interval_anti_join(left, right, *on).collect()]
+    assert sorted(alone) == [i for i in range(25) if i not in paired]
+
+
+def test_running_rewards_keep_carried_columns(spark):
+    rows = [purchase(1, record_key="k1", price=3.0), purchase(2, record_key=None, price=4.0)]
+    out = R.running_rewards(purchases(spark, rows), carried=["record_key"]).collect()
+    assert {(r.record_key, r.total_reward_points) for r in out} == {("k1", 3), (None, 7)}
+
+
+def test_recommended_settings_write_zstd(spark, scratch):
+    session = apply_recommended_conf(spark.newSession())
+    session.range(10).coalesce(1).write.parquet(f"{scratch}/numbers")
+    (part,) = glob.glob(f"{scratch}/numbers/*.parquet")
+    assert pq.ParquetFile(part).metadata.row_group(0).column(0).compression == "ZSTD"
