@@ -12,7 +12,7 @@ import xxhash
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
-_CACHE_WORDS = 200_000
+_CACHE_WORDS = 50_000
 
 
 def words_of(text: str | None) -> list[bytes]:
