Shuffle and sort landed batches once when they are merged

Symptom: purchase_landing_merge moved every purchase twice, held the whole batch in a cache and sorted it three times to write one table.
Evidence: of 1,133 task seconds a GB, most went to dropping copies by record id behind one shuffle, and to reading the cached rows again and shuffling them by block of offsets for the files.
Fix: rows go to their block of offsets at once, where one sort serves both to drop copies and to order the files. The batch is cached and compared only if the table has rows already; the first load needs neither.
Effect: at 1 GB of input CPU 728 -> 577 s, shuffle 4.88 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 1.15 GB, longest task 13 -> 25 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3650 -> 2656 s, shuffle 29.22 -> 13.20 GB, spill 9.58 -> 0.00 GB, read 27.13 -> 6.87 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 772 -> 638 MB; with hot keys, at 1 GB of input CPU 792 -> 522 s, shuffle 4.83 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 1.14 GB, longest task 15 -> 22 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 RECORD_ID = ("part", "record_offset")
@@ -25,33 +25,44 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def _append(rows: DataFrame, target: str) -> None:
+    """Append the records of ``rows`` to ``target``, each once.
+
+    Hashed by (partition, block of offsets), so a task holds whole offset blocks,
+    never a whole topic partition. Copies of a record meet there too, and one sort
+    serves to drop them and to write files by offset, of which later merges prune
+    row groups by offset range.
+    """
+    block_id = ["part", "block", "record_offset"]
+    blocks = rows.withColumn("block", F.floor(F.col("record_offset") / F.lit(OFFSET_BLOCK))).repartition("part", "block")
+    (blocks.dropDuplicates(block_id).sortWithinPartitions(*block_id).drop("block")
+     .write.mode("append").partitionBy("part").parquet(target))
+
+
 def merge_batch(spark: SparkSession, batch: DataFrame, target: str, columns: Sequence[str]) -> int:
     """Insert the records of ``batch`` that ``target`` does not hold yet.
 
     Returns the number of partitions (``part`` values) the batch touched.
     """
+    batch = batch.select(*columns)
+    if batch.first() is None:
+        return 0
+    if not path_exists(spark, target):
+        touched = Observation()
+        _append(batch.observe(touched, F.size(F.collect_set(F.struct("part"))).alias("parts")), target)
+        return touched.get["parts"]
     # The batch is read twice (its offset ranges, then the merge); it is one
     # landing batch, so caching it is bounded by the batch size.
-    batch = batch.select(*columns).dropDuplicates(list(RECORD_ID)).persist()
+    batch = batch.persist()
     try:
         # One row per topic partition: the offset range this batch covers.
         ranges = batch.groupBy("part").agg(F.min("record_offset").alias("lo"), F.max("record_offset").alias("hi")).collect()
-        if not ranges:
-            return 0
-        fresh = batch
-        if path_exists(spark, target):
-            cond = None
-            for r in ranges:
-                c = (F.col("part") == F.lit(r["part"])) & F.col("record_offset").between(r["lo"], r["hi"])
-                cond = c if cond is None else cond | c
-            held = spark.read.parquet(target).where(cond).select(*RECORD_ID)
-            fresh = batch.join(held, list(RECORD_ID), "left_anti")
-        # Hashed by (partition, block of offsets): a write task holds whole
-        # offset blocks, never a whole topic partition, and files are sorted by
-        # offset, so later merges prune row groups by offset range.
-        block = F.floor(F.col("record_offset") / F.lit(OFFSET_BLOCK))
-        (fresh.repartition("part", block).sortWithinPartitions("part", "record_offset")
-         .write.mode("append").partitionBy("part").parquet(target))
+        cond = None
+        for r in ranges:
+            c = (F.col("part") == F.lit(r["part"])) & F.col("record_offset").between(r["lo"], r["hi"])
+            cond = c if cond is None else cond | c
+        held = spark.read.parquet(target).where(cond).select(*RECORD_ID)
+        _append(batch.join(held, list(RECORD_ID), "left_anti"), target)
         return len(ranges)
     finally:
         batch.unpersist()

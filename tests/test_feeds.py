@@ -2,6 +2,7 @@
 
 import os
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from streamwise.operators.landing import merge_batch
@@ -25,6 +26,30 @@ def test_landing_merge_is_idempotent(spark, scratch, odd_dir):
     assert len(first) == feed.select("part", "record_offset").distinct().count()
 
 
+def test_landing_merge_of_odd_batches(spark, scratch):
+    def merge(*rows):
+        batch = spark.createDataFrame(rows, "part int, record_offset long, item string")
+        return merge_batch(spark, batch, f"{scratch}/merged", batch.columns)
+
+    assert merge() == 0 and not os.path.exists(f"{scratch}/merged")
+    assert merge((0, 1, "a"), (0, 1, "a"), (0, 2_500_000, None), (1, 1, None)) == 2
+    assert merge() == 0
+    assert merge((0, 1, "a"), (2, 3, ""), (2, 3, ""), (2, 4, None)) == 2
+    assert merge((1, 1, None)) == 1
+    found = sorted(map(tuple, spark.read.parquet(f"{scratch}/merged").select("part", "record_offset", "item").collect()))
+    assert found == [(0, 1, "a"), (0, 2_500_000, None), (1, 1, None), (2, 3, ""), (2, 4, None)]
+
+
+def test_landed_rows_are_shuffled_once(spark, scratch, odd_dir, monkeypatch):
+    plans = []
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **b: (plans.append(
+        self._df._jdf.queryExecution().executedPlan().toString()), write(self, *a, **b))[1])
+    merge_batch(spark, read_table(spark, odd_dir, "store_purchases"), f"{scratch}/merged", feeds.LANDING_COLUMNS)
+    assert [(plan.count("Exchange"), plan.count("Sort [")) for plan in plans] == [(1, 1)]
+    assert "InMemoryTableScan" not in plans[0]
+
+
 def test_landing_merge_completes_a_day_that_landed_in_halves(spark, scratch, odd_dir):
     feed = read_table(spark, odd_dir, "store_purchases")
     landed, target = f"{scratch}/store_purchases.parquet", f"{scratch}/merged"
