@@ -1,6 +1,10 @@
 """Jobs on ordered scans and graphs give the same rows when large keys are cut into chunks."""
 
+import random
+from collections import Counter
+
 import pytest
+from pyspark.sql import Row
 
 from streamwise.operators import customers as C
 from streamwise.operators import market as M
@@ -58,6 +62,30 @@ def test_departments_near_in_time(spark):
     assert found == {("coffee", "toys"): (3, 2), ("toys", "coffee"): (2, 1)}
 
 
+def test_departments_near_in_time_equal_a_plain_count(spark):
+    # Minutes that lie on the edges of slots and around them, repeated moments and rows that name nobody or nothing.
+    minutes = [0, 0, 1, 19, 20, 21, 39, 40, 41, 59, 60, 61, 80, 100, 119, 120, 141, 200, 221, 240, 300]
+    picks = random.Random(5)
+    rows = [purchase(i, customer_id=picks.choice(["a", "b", "c", "", None]), department=picks.choice(["Toys", "toys", "toys ", "books", "", None]),
+                     purchase_date=picks.choice([None, *map(at, minutes)])) for i in range(300)]
+    known = [(r["customer_id"], r["department"].lower(), r["purchase_date"]) for r in map(Row.asDict, purchases(spark, rows).collect())
+             if r["department"] is not None and r["purchase_date"] is not None]
+    want = Counter()
+    for customer, department, time in known:
+        want.update((department, d) for d in {d for c, d, t in known if c is not None and c == customer and d != department
+                                              and abs((t - time).total_seconds()) <= 20 * 60})
+    sizes = Counter(d for _, d, _ in known)
+    found = {(r[0], r[1]): (r[2], r[3]) for r in C.department_affinity(purchases(spark, rows)).collect()}
+    assert found == {pair: (sizes[pair[0]], n) for pair, n in want.items()} and len(found) == 12
+
+
+def test_department_affinity_shuffles_purchases_once(spark, odd_dir):
+    found = retail.department_affinity(spark, odd_dir)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1 and plan.count("ReusedExchange") == 1
+
+
 def test_equal_values_get_equal_grades(spark):
     rows = [purchase(i, customer_id=c, purchase_date=None if c == "a" else at(i)) for i, c in enumerate("abccdddeeeeeeeee")]
     found = {r["customer_id"]: (r["recency_grade"], r["frequency_grade"]) for r in C.value_segments(purchases(spark, rows), chunks=2).collect()}
